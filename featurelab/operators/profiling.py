@@ -88,31 +88,37 @@ def cardinality_report(df: DataFrame) -> DataFrame:
 def approx_cardinality_report(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """feature, n_unique_approx in one pass (HyperLogLog++ per column).
 
-    NULL counts as one value. A column whose non-NULL values are all equal is
-    reported exactly (min = max), and one with two values is never reported as
-    fewer, so the "fewer than 3 values" decision matches the exact report.
+    The table is unpivoted to (feature, value) inside each task and aggregated
+    per feature, so one sketch buffer exists per column and partial aggregation
+    leaves one row per column and task before the shuffle. NULL counts as one
+    value. A column whose non-NULL values are all equal is reported exactly
+    (min = max), and one with two values is never reported as fewer, so the
+    "fewer than 3 values" decision matches the exact report.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
     cols = df.columns
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`").cast("string")
-        aggs += [
-            F.approx_count_distinct(v, rsd).alias(f"_h{i}"),
-            F.count(v).alias(f"_n{i}"),
-            F.min(v).alias(f"_lo{i}"),
-            F.max(v).alias(f"_hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    per = []
-    for i, c in enumerate(cols):
-        nonnull = (
-            F.when(F.col(f"_n{i}") == 0, F.lit(0))
-            .when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.lit(1))
-            .otherwise(F.greatest(F.col(f"_h{i}"), F.lit(2)))
-        )
-        has_null = F.when(F.col(f"_n{i}") < F.col("_rows"), F.lit(1)).otherwise(F.lit(0))
-        per.append(F.struct(F.lit(c).alias("feature"), (nonnull + has_null).cast("bigint").alias("n_unique_approx")))
-    return wide.select(F.inline(F.array(*per)))
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols])
+        ).alias("_fv")
+    ).select("_fv.feature", "_fv.value")
+    per = pairs.groupBy("feature").agg(
+        F.approx_count_distinct("value", rsd).alias("_h"),
+        F.count("value").alias("_n"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("value").alias("_lo"),
+        F.max("value").alias("_hi"),
+    )
+    nonnull = (
+        F.when(F.col("_n") == 0, F.lit(0))
+        .when(F.col("_lo") == F.col("_hi"), F.lit(1))
+        .otherwise(F.greatest(F.col("_h"), F.lit(2)))
+    )
+    has_null = F.when(F.col("_n") < F.col("_rows"), F.lit(1)).otherwise(F.lit(0))
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    est = per.select("feature", (nonnull + has_null).cast("bigint").alias("n_unique_approx"))
+    return every.join(est, "feature", "left").select(
+        "feature", F.coalesce("n_unique_approx", F.lit(0)).cast("bigint").alias("n_unique_approx")
+    )
 
 
 def _numbers(df: DataFrame, cols: Sequence[str], parse_text: bool) -> dict[str, Column]:

@@ -11,12 +11,29 @@ import numpy as np
 import pandas as pd
 
 
-def duck(sql: str, tables_dir: str) -> pd.DataFrame:
+def duck(sql: str, tables_dir: str) -> "Result":
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for p in sorted(Path(tables_dir).glob("*.parquet")):
         con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Result(cols, cur.fetchall())
+
+
+class Result:
+    """Column names and rows as plain Python values (NULL is None, NaN stays NaN)."""
+
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = [tuple(r) for r in rows]
+
+    def __len__(self):
+        return len(self.rows)
+
+
+def collect(df) -> Result:
+    return Result(df.columns, df.collect())
 
 
 def _norm_value(v):
@@ -43,11 +60,8 @@ def _norm_value(v):
     return v
 
 
-def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(x) for x in rec))
-    return out
+def _rows(res: Result) -> list[tuple]:
+    return [tuple(_norm_value(x) for x in rec) for rec in res.rows]
 
 
 def _key(row):
@@ -66,13 +80,15 @@ def _close(a, b, rel, abs_):
     return a == b
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str] | None = None, rel=1e-9, abs_=1e-9):
+def assert_same_rows(actual: Result, expected: Result, key: list[str] | None = None, rel=1e-9, abs_=1e-9):
     """Same columns and the same multiset of rows, floats compared with tolerance."""
+    if not isinstance(actual, Result):
+        actual = collect(actual)
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     cols = list(actual.columns)
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    a = _rows(actual, cols)
-    e = _rows(expected, cols)
+    a = _rows(actual)
+    e = _rows(expected)
     idx = [cols.index(k) for k in key] if key else list(range(len(cols)))
 
     def sort(r):
