@@ -67,6 +67,72 @@ def missing_report(
     return add_rank(rep, order)
 
 
+def _missing_pred(df: DataFrame, name: str, text_rule: bool, never_missing: Sequence[str]) -> Column:
+    field = df.schema[name]
+    c = F.col(f"`{name}`")
+    if name in never_missing:
+        return F.lit(False)
+    if isinstance(field.dataType, T.StringType) and text_rule:
+        return F.coalesce(is_missing_text(c), F.lit(True))
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return F.coalesce(is_missing_float(c), F.lit(True))
+    return c.isNull()
+
+
+def _every_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+
+
+def _positions(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "pos int, feature string")
+
+
+def long_missing_report(
+    df: DataFrame,
+    text_rule: bool = True,
+    never_missing: Sequence[str] = (),
+    tie_on_count: bool = False,
+) -> DataFrame:
+    """``missing_report`` for very wide tables.
+
+    Each row becomes an array of 0/1 missing flags that is exploded with its
+    position inside the task and aggregated per position, so the plan does not
+    grow with the number of columns and partial aggregation leaves one row per
+    column and task before the shuffle. Names are attached at the end.
+    """
+    cols = df.columns
+    flags = df.select(
+        F.posexplode(F.array(*[_missing_pred(df, c, text_rule, never_missing).cast("int") for c in cols]))
+    )
+    counts = flags.groupBy("pos").agg(F.sum("col").alias("n_missing"), F.count(F.lit(1)).alias("_rows"))
+    rep = _positions(df, cols).join(counts, "pos", "left")
+    pct = F.when(F.col("_rows") > 0, F.floor(F.col("n_missing") * 100 / F.col("_rows")).cast("bigint"))
+    rep = rep.select(
+        "feature", F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"), pct.alias("pct_missing")
+    )
+    order = [F.col("pct_missing").desc_nulls_last()]
+    if tie_on_count:
+        order.append(F.col("n_missing").desc())
+    order.append(F.col("feature").asc())
+    return add_rank(rep, order)
+
+
+def long_column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_stats`` for very wide tables, unpivoted in-task by position."""
+    nums = _numbers(df, cols, True)
+    values = df.select(F.posexplode(F.array(*[nums[c] for c in cols])))
+    stats = values.groupBy("pos").agg(
+        F.count("col").cast("bigint").alias("n"),
+        F.avg("col").alias("mean"),
+        F.max("col").alias("max"),
+        F.min("col").alias("min"),
+        F.stddev_pop("col").alias("stddev_pop"),
+    )
+    return _positions(df, cols).join(stats, "pos", "left").select(
+        "feature", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "max", "min", "stddev_pop"
+    )
+
+
 def cardinality_report(df: DataFrame) -> DataFrame:
     """feature, n_unique (NULL counted as a value, exact text), rank (largest first).
 
