@@ -1,4 +1,4 @@
-"""Text expressions: whitespace tokenisation, stop words and n-grams.
+"""Text expressions: whitespace tokenisation and stop words.
 
 All of these are built-in Column expressions, so tokenising a corpus runs in
 the JVM next to the scan, one document per row.
@@ -58,12 +58,3 @@ def remove_stop_words(tokens: Column, stop_words: list[str] | None = None) -> Co
     words = [w.lower() for w in (stop_words or ENGLISH_STOP_WORDS)]
     stop = F.array(*[F.lit(w) for w in words])
     return F.filter(tokens, lambda t: ~F.array_contains(stop, F.lower(t)))
-
-
-def ngrams(tokens: Column, n: int = 3) -> Column:
-    """Every run of ``n`` consecutive tokens joined by one space, in order."""
-    size = F.size(tokens)
-    starts = F.sequence(F.lit(1), size - n + 1)
-    return F.when(size >= n, F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))).otherwise(
-        F.array().cast("array<string>")
-    )

@@ -2,7 +2,8 @@
 
 Each ``.sql`` file states in plain SQL (DuckDB dialect, over views named like
 the tables) what one query returns. ``{{other}}`` includes another file's
-query as a subquery, so derived queries build on the same definition.
+query as a subquery, so derived queries build on the same definition, and
+``{{=STOP_WORDS}}`` stands for the stop-word list as a SQL list literal.
 """
 
 from __future__ import annotations
@@ -14,8 +15,15 @@ _DIR = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def _stop_words_literal() -> str:
+    from featurelab.functions.text import ENGLISH_STOP_WORDS
+
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+
 def load(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
+    text = text.replace("{{=STOP_WORDS}}", _stop_words_literal())
     return _INCLUDE.sub(lambda m: "(" + load(m.group(1)) + ")", text)
 
 
