@@ -250,3 +250,24 @@ def best_returns(q: DataFrame) -> DataFrame:
         F.max(F.when(first, F.col("tick_id"))).alias("first_tick_id"),
         (F.max(F.when(first, best)) / 100.0).alias("best_return"),
     )
+
+
+def bellman_step(q: DataFrame, cost: float = tr.DEFAULT_COST, series: Sequence[str] = SERIES) -> DataFrame:
+    """One backward sweep over slot values in cents (``_q0``..``_q6``) -> ``_n0``..``_n6``.
+
+    The next row of a series is found by an equi-join on (series, z + 1), which
+    spreads even one long series over all tasks.
+    """
+    c = tr.cost_cents(cost)
+    nxt = q.select(
+        *series,
+        (F.col("z") - 1).alias("z"),
+        F.greatest("_q0", "_q1", "_q2").alias("_vf"),
+        F.greatest("_q3", "_q4").alias("_vs"),
+        F.greatest("_q5", "_q6").alias("_vl"),
+    )
+    j = q.join(nxt, on=[*series, "z"], how="left")
+    vf, vs, vl = (F.coalesce(F.col(n), F.lit(0)) for n in ("_vf", "_vs", "_vl"))
+    d = F.col(D)
+    values = [d - c + vl, -d - c + vs, vf, vf, -d + vs, vf, d + vl]
+    return j.select("tick_id", *series, "z", *[v.alias(f"_n{k}") for k, v in enumerate(values)])

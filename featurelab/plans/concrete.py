@@ -68,3 +68,9 @@ def concrete_corr_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def concrete_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.column_stats(concrete_parse(spark, tables_dir), src.COLUMNS)
+
+
+def select_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model frame: strength aliased as ``label`` beside the eight features."""
+    parsed = concrete_parse(spark, tables_dir)
+    return parsed.select("line_id", F.col(src.LABEL).alias("label"), *src.FEATURES)

@@ -136,3 +136,20 @@ def loan_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return miss.join(card, "feature", "inner").select(
         "feature", "n_missing", "pct_missing", "n_unique", (F.col("n_unique") < 3).alias("encoded")
     )
+
+
+def top_k_desc(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` columns with the most distinct values, largest first (ties by name)."""
+    return cardinality_report(spark, tables_dir).filter(F.col("rank") <= k)
+
+
+def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of each input by APPLICATION_ID, as the profiling job shows them."""
+    tr = train(spark, tables_dir)
+    te = test(spark, tables_dir)
+    a = prof.top_k(tr, [F.col(src.ID).asc()], n).withColumn("split", F.lit("train"))
+    b = prof.top_k(te, [F.col(src.ID).asc()], n).withColumn("split", F.lit("test"))
+    if src.TARGET not in te.columns:
+        b = b.withColumn(src.TARGET, F.lit(None).cast("string"))
+    cols = ["split", *tr.columns]
+    return a.select(*cols).unionByName(b.select(*cols))

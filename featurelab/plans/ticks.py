@@ -173,3 +173,92 @@ def tick_missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean(spark, tables_dir)
     return prof.grouped_column_stats(c, ["symbol"], ["Price", "Depth_Bid", "Depth_Ask"])
+
+
+# ---------------------------------------------------------------------------
+# Building blocks of the labelling job, each as a query over the feed
+# ---------------------------------------------------------------------------
+
+_TABLES = [
+    "ticks", "instruments", "applications_train", "applications_test", "articles",
+    "concrete_lines", "digits_train", "digits_test",
+]
+
+
+def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed without the four columns the labelling job does not use."""
+    return feed(spark, tables_dir).drop(*src.DROPPED_COLUMNS)
+
+
+def rename_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept feed columns renamed by position to the labelling job's names."""
+    kept = drop_columns(spark, tables_dir)
+    names = ["tick_id", "revision", "symbol", "DateTimeStamp", "received_at", *src.RENAMED_COLUMNS[1:]]
+    return kept.toDF(*names)
+
+
+def constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ticks with the reward and Q-value columns initialised to 0.0."""
+    zeros = {}
+    for k in range(7):
+        zeros[f"reward{k}"] = F.lit(0.0)
+        zeros[f"q{k}"] = F.lit(0.0)
+    return clean(spark, tables_dir).select("tick_id").withColumns(zeros)
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every input table, one aggregate per table."""
+    parts = [
+        read_table(spark, tables_dir, name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n")
+        for name in _TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _greedy_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelled tick and position: the greedy action, the new position and the step reward."""
+    c = tr.cost_cents(tr.DEFAULT_COST)
+    q = q_values_cents(spark, tables_dir).select("tick_id", "_d", *[f"_q{k}" for k in range(7)])
+    acts = ops.add_greedy_actions(q, [f"_q{k}" for k in range(7)])
+    per = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(code).alias("position"), F.col(f"action_{name}").alias("action"))
+                for code, name in tr.POSITION_NAMES.items()
+            ]
+        )
+    ).alias("_pa")
+    steps = acts.select("tick_id", "_d", per).select("tick_id", "_d", "_pa.position", "_pa.action")
+    steps = steps.withColumn("new_position", tr.position_transition(F.col("position"), F.col("action")))
+    return steps.withColumn(
+        "reward", tr.step_reward_cents(F.col("_d"), F.col("position"), F.col("new_position"), c) / 100.0
+    )
+
+
+def position_transition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelled tick and position, the greedy action and the position it leads to."""
+    return _greedy_steps(spark, tables_dir).select("tick_id", "position", "action", "new_position")
+
+
+def step_reward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelled tick and position, the one-step reward of the greedy action."""
+    return _greedy_steps(spark, tables_dir).select("tick_id", "position", "action", "new_position", "reward")
+
+
+def row_argmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best value from flat (max of q0, q1, q2) and its first index, per labelled tick."""
+    q = q_values(spark, tables_dir)
+    best, idx = tr.row_argmax([F.col("q0"), F.col("q1"), F.col("q2")])
+    return q.select("tick_id", best.alias("max_value"), idx.alias("argmax"))
+
+
+def bellman_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One Bellman sweep applied to the Q-values: each slot becomes its reward plus
+    the best next-row value of the position it ends in. The Q-values are its fixed
+    point, so the result equals q_values."""
+    q = q_values_cents(spark, tables_dir).select("tick_id", "symbol", "z", "_d", *[f"_q{k}" for k in range(7)])
+    swept = ops.bellman_step(q)
+    return swept.select("tick_id", *[(F.col(f"_n{k}") / 100.0).alias(f"q{k}") for k in range(7)])
