@@ -283,15 +283,16 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
 # Correlations
 # ---------------------------------------------------------------------------
 
-_MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+_MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy", "ax", "ay"]
 
 
-def _gram_partials(numbers: DataFrame, names: Sequence[str], shifts: np.ndarray) -> DataFrame:
+def _gram_partials(numbers: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per partition, pairwise-complete moment sums for every pair i <= j.
 
-    Values are shifted by the column means first so the sums of squares do not
-    cancel. Output rows: (i, j, n, sx, sy, sxx, syy, sxy), a row per pair and
-    partition; the caller sums them per pair.
+    Each partition shifts every column by its own first value (``a``) before
+    summing, so sums of squares do not cancel; the shift travels with the sums
+    and the reduction re-centres them exactly. Output rows: (i, j, n, sx, sy,
+    sxx, syy, sxy, ax, ay), one per pair and partition.
     """
     k = len(names)
     iu, ju = np.triu_indices(k)
@@ -306,12 +307,18 @@ def _gram_partials(numbers: DataFrame, names: Sequence[str], shifts: np.ndarray)
         sx = np.zeros((k, k))
         sxx = np.zeros((k, k))
         sxy = np.zeros((k, k))
-        seen = False
+        shift = None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            seen = True
-            x = pdf[col_names].to_numpy(dtype=np.float64, na_value=np.nan) - shifts
+            x = pdf[col_names].to_numpy(dtype=np.float64, na_value=np.nan)
+            if shift is None:
+                shift = np.full(k, np.nan)
+            unset = np.isnan(shift)
+            if unset.any():
+                first = np.array([x[~np.isnan(x[:, c]), c][0] if (~np.isnan(x[:, c])).any() else np.nan for c in range(k)])
+                shift[unset] = first[unset]
+            x = x - np.where(np.isnan(shift), 0.0, shift)
             m = ~np.isnan(x)
             mf = m.astype(np.float64)
             x0 = np.where(m, x, 0.0)
@@ -319,8 +326,9 @@ def _gram_partials(numbers: DataFrame, names: Sequence[str], shifts: np.ndarray)
             sx += x0.T @ mf
             sxx += (x0 * x0).T @ mf
             sxy += x0.T @ x0
-        if not seen:
+        if shift is None:
             return
+        a = np.where(np.isnan(shift), 0.0, shift)
         yield pd.DataFrame(
             {
                 "i": iu.astype(np.int32),
@@ -331,6 +339,8 @@ def _gram_partials(numbers: DataFrame, names: Sequence[str], shifts: np.ndarray)
                 "sxx": sxx[iu, ju],
                 "syy": sxx.T[iu, ju],
                 "sxy": sxy[iu, ju],
+                "ax": a[iu],
+                "ay": a[ju],
             }
         )
 
@@ -348,8 +358,11 @@ def correlation_matrix(
     """Pearson correlation for every ordered pair of ``cols`` (diagonal included).
 
     Each pair uses the rows where both values are numbers. The result is NULL
-    with fewer than 2 such rows or zero variance on either side. One scan for
-    the column means, one for the pairwise moment sums.
+    with fewer than 2 such rows or zero variance on either side. One scan
+    produces per-partition moment sums (NumPy matrix products over Arrow
+    batches); the reduction per pair re-centres them on the pair's mean. The
+    shuffle carries one row per pair and partition, independent of row count;
+    ``max_partials`` bounds it by coalescing the scan.
     """
     cols = list(cols)
     if numbers is None:
@@ -358,19 +371,28 @@ def correlation_matrix(
     nums = df.select(*[numbers[c].alias(n) for c, n in zip(cols, names)])
     if max_partials is not None:
         nums = nums.coalesce(max_partials)
-    means_row = nums.agg(*[F.avg(n).alias(n) for n in names]).first()
-    shifts = np.array([(means_row[n] if means_row[n] is not None else 0.0) for n in names], dtype=np.float64)
-    sums = _gram_partials(nums, names, shifts).groupBy("i", "j").agg(*[F.sum(m).alias(m) for m in _MOMENTS])
-    n = F.col("n")
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    denom = F.sqrt(cxx * cyy)
-    # Zero variance, allowing for the rounding left by the shift.
-    varies_x = cxx > F.lit(1e-10) * F.col("sxx")
-    varies_y = cyy > F.lit(1e-10) * F.col("syy")
-    r = F.when((n >= 2) & varies_x & varies_y, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / denom)))
-    r = F.when(F.col("i") == F.col("j"), F.when((n >= 2) & varies_x, F.lit(1.0))).otherwise(r)
+    parts = _gram_partials(nums, names)
+    w = Window.partitionBy("i", "j")
+    total = F.sum("n").over(w)
+    mean_x = F.coalesce(F.try_divide(F.sum(F.col("sx") + F.col("n") * F.col("ax")).over(w), total), F.lit(0.0))
+    mean_y = F.coalesce(F.try_divide(F.sum(F.col("sy") + F.col("n") * F.col("ay")).over(w), total), F.lit(0.0))
+    centred = parts.withColumn("_dx", F.col("ax") - mean_x).withColumn("_dy", F.col("ay") - mean_y)
+    n, dx, dy = F.col("n"), F.col("_dx"), F.col("_dy")
+    sums = centred.groupBy("i", "j").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("sxy") + dx * F.col("sy") + dy * F.col("sx") + n * dx * dy).alias("cxy"),
+        F.sum(F.col("sxx") + 2 * dx * F.col("sx") + n * dx * dx).alias("cxx"),
+        F.sum(F.col("syy") + 2 * dy * F.col("sy") + n * dy * dy).alias("cyy"),
+        F.sum(F.col("sxx") + n * dx * dx).alias("mx"),
+        F.sum(F.col("syy") + n * dy * dy).alias("my"),
+    )
+    cxx, cyy, cxy = F.col("cxx"), F.col("cyy"), F.col("cxy")
+    # Zero variance, allowing for rounding in the re-centring.
+    varies_x = cxx > F.lit(1e-12) * F.col("mx")
+    varies_y = cyy > F.lit(1e-12) * F.col("my")
+    enough = F.col("n") >= 2
+    r = F.when(enough & varies_x & varies_y, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cxy, F.sqrt(cxx * cyy)))))
+    r = F.when(F.col("i") == F.col("j"), F.when(enough & varies_x, F.lit(1.0))).otherwise(r)
     upper = sums.select("i", "j", r.alias("corr"))
     both = upper.select(
         F.explode(
@@ -382,6 +404,7 @@ def correlation_matrix(
     )
     spark = df.sparkSession
     lookup = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "idx int, name string")
+    # The lookup has one row per column: a bounded broadcast.
     out = (
         both.join(F.broadcast(lookup.withColumnRenamed("idx", "_a").withColumnRenamed("name", left_name)), F.col("_p.a") == F.col("_a"))
         .join(F.broadcast(lookup.withColumnRenamed("idx", "_b").withColumnRenamed("name", right_name)), F.col("_p.b") == F.col("_b"))
