@@ -67,3 +67,17 @@ def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = Non
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.save(path)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where a plan would otherwise compute the same expensive input in
+    several branches (Spark shares no sub-plan between branches unless their
+    shuffles are identical): the input is computed once, its lineage is cut,
+    and every branch scans a compact columnar copy that survives executor loss.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -88,8 +88,13 @@ def index_series(
     for c in lead_cols:
         rows = rows.withColumn(f"_in_{c}", F.lead(c).over(w))
 
-    # One row per non-empty block: its row count and its first row's values.
-    firsts = rows.filter(F.col(RN) == 1).select(*keys, BLOCK_ROWS, *[F.col(c).alias(f"_first_{c}") for c in lead_cols])
+    # One row per non-empty block: its row count and its first row's values, as
+    # a partial aggregate over the input (one row per block and task reaches the
+    # shuffle), not a second pass over the windowed rows.
+    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_first_{c}") for c in lead_cols]))
+    firsts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(BLOCK_ROWS), first.alias("_first")).select(
+        *keys, BLOCK_ROWS, *[F.col(f"_first._first_{c}").alias(f"_first_{c}") for c in lead_cols]
+    )
     wb = Window.partitionBy(*series).orderBy(BLOCK) if series else Window.orderBy(BLOCK)
     blocks = firsts.select(
         *keys,

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelab.functions import trading as tr
+from featurelab.io import materialize
 from featurelab.operators import maxplus as mp
 from featurelab.operators.ordered import BLOCK, BLOCK_ROWS, RN, choose_block_width_us, index_series, with_blocks
 
@@ -82,6 +83,8 @@ def add_q_values(
         if k not in keep:
             keep.append(k)
 
+    # The labelled rows feed two branches (block products and the final pass).
+    lab = materialize(lab.select(*keep), "labelled-ticks")
     key_schema = [lab.schema[k] for k in keys]
     prod_schema = T.StructType([*key_schema, *[T.StructField(f"m{i}", T.LongType()) for i in range(9)]])
 
@@ -158,6 +161,8 @@ def bellman_sweeps(
     q_names = [f"_q{k}" for k in range(7)]
     base = lab.select(*keys, "tick_id", "z", D, RN)
     base = base.withColumn("_z_end", F.max("z").over(Window.partitionBy(*keys)))
+    # Interior rows, block tails, halo candidates and requests all read these rows.
+    base = materialize(base, "sweep-rows")
     out_schema = T.StructType(
         [base.schema["tick_id"], base.schema["z"], *[T.StructField(n, T.LongType()) for n in q_names]]
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions import trading as tr
-from featurelab.io import read_table, table_path
+from featurelab.io import materialize, read_table, table_path
 from featurelab.operators import profiling as prof
 from featurelab.operators import trading as ops
 from featurelab.operators.ordered import next_values, row_index as index_rows
@@ -34,6 +34,11 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.clean_ticks(feed(spark, tables_dir))
 
 
+def clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ticks written once to the shared folder, for plans that read them in several branches."""
+    return materialize(clean(spark, tables_dir), "clean-ticks")
+
+
 def tick_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean tick table: latest revision per tick, valid prices, renamed columns."""
     return clean(spark, tables_dir)
@@ -64,7 +69,7 @@ def depth_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next tick's id and price within each symbol's series (NULL for the last)."""
-    c = clean(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
+    c = clean_once(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
     out = next_values(c, ops.SERIES, ops.ORDER, ["tick_id", "Price"], ts_col="DateTimeStamp")
     return out.select(
         "tick_id", "symbol", "DateTimeStamp", "Price",
@@ -74,7 +79,7 @@ def next_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gapless position z of every clean tick in one global (DateTimeStamp, tick_id) order."""
-    c = clean(spark, tables_dir).select("tick_id", "DateTimeStamp")
+    c = clean_once(spark, tables_dir).select("tick_id", "DateTimeStamp")
     return index_rows(c, ops.ORDER, ts_col="DateTimeStamp").select("tick_id", "z")
 
 
@@ -92,7 +97,7 @@ def positional_join(
     spark: SparkSession, tables_dir: str, symbol_a: str | None = None, symbol_b: str | None = None
 ) -> DataFrame:
     """Pair the n-th tick of symbol_a with the n-th tick of symbol_b."""
-    c = clean(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
+    c = clean_once(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
     if symbol_a is None or symbol_b is None:
         a, b = top_two_symbols(c)
         symbol_a = symbol_a or a
@@ -101,7 +106,7 @@ def positional_join(
 
 
 def labelled(spark: SparkSession, tables_dir: str, width_us: int | None = None) -> DataFrame:
-    return ops.labelled_rows(clean(spark, tables_dir), width_us=width_us)
+    return ops.labelled_rows(clean_once(spark, tables_dir), width_us=width_us)
 
 
 def reward_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +159,7 @@ def label_ticks(c: DataFrame, width_us: int | None = None, cost: float = tr.DEFA
 
 
 def tick_labelling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_ticks(clean(spark, tables_dir))
+    return label_ticks(clean_once(spark, tables_dir))
 
 
 def tick_label_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
