@@ -75,11 +75,17 @@ def text_columns(train: DataFrame, cols: Sequence[str], pattern: str = DECIMAL_L
 
 
 def unseen_categories(train: DataFrame, test: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(feature, value, n_test): test values of ``cols`` that never occur in train."""
+    """(feature, value, n_test): test values of ``cols`` that never occur in train.
+
+    Both sides are reduced to one row per (feature, value) with map-side
+    combine before the anti-join, so a value held by most rows costs one row
+    per task, not a hot join key.
+    """
     seen = _long_values(train, cols).filter(F.col("value").isNotNull()).distinct()
-    fresh = _long_values(test.distinct(), cols).filter(F.col("value").isNotNull())
-    return (
-        fresh.join(seen, ["feature", "value"], "left_anti")
+    fresh = (
+        _long_values(test.distinct(), cols)
+        .filter(F.col("value").isNotNull())
         .groupBy("feature", "value")
         .agg(F.count(F.lit(1)).alias("n_test"))
     )
+    return fresh.join(seen, ["feature", "value"], "left_anti").select("feature", "value", "n_test")

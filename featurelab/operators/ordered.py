@@ -27,7 +27,7 @@ RN = "_rn"
 BLOCK_ROWS = "_block_rows"
 
 # A block should hold about this many rows of the densest series.
-DEFAULT_ROWS_PER_BLOCK = 2_000_000
+DEFAULT_ROWS_PER_BLOCK = 500_000
 
 
 def block_of(ts: Column, width_us: int) -> Column:
