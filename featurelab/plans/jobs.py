@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.io import shared_dir, write_replacing_partitions, write_table
+from featurelab.io import materialize, shared_dir, write_replacing_partitions, write_table
 from featurelab.operators import encoding as enc
 from featurelab.operators import models as mdl
 from featurelab.operators import profiling as prof
@@ -148,8 +148,7 @@ def digit_classifier_job(spark: SparkSession, train_path: str, test_path: str, o
         ),
         f"{out_dir}/quarantine",
     )
-    shared_dir(spark)
-    data = digit_plans.training_vectors(train).checkpoint(eager=True)
+    data = materialize(digit_plans.training_vectors(train), "digit-training-vectors")
     model = mdl.fit_mlp(data, layers=digit_plans.LAYERS, block_size=digit_plans.BLOCK_SIZE, seed=digit_plans.SEED, max_iter=digit_plans.MAX_ITER)
     scored = digit_plans.score(model, test)
     write_table(scored.select(digit_src.ID, digit_src.LABEL, "prediction"), f"{out_dir}/predictions")
