@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # Optional sign, digits, optional fraction, optional exponent.
 DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# As above, but a fraction alone (".5") is also accepted.
-DECIMAL_LITERAL_LOOSE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 
 def parse_decimal(c: Column, pattern: str = DECIMAL_LITERAL, strip: str | None = None) -> Column:
     """Double value of a text column when it is a decimal literal, else NULL.
@@ -29,7 +26,3 @@ def parse_decimal(c: Column, pattern: str = DECIMAL_LITERAL, strip: str | None =
     else:
         trimmed = F.regexp_replace(c, f"^{strip}+|{strip}+$", "")
     return F.when(trimmed.rlike(pattern), trimmed.try_cast("double"))
-
-
-def reads_as_number(c: Column, pattern: str = DECIMAL_LITERAL) -> Column:
-    return F.coalesce(F.trim(c).rlike(pattern), F.lit(False))

@@ -32,8 +32,6 @@ DEFAULT_COST = 26.03
 # (position, action) of each slot, and the position each slot ends in.
 SLOTS = [(FLAT, BUY), (FLAT, SELL), (FLAT, HOLD), (SHORT, BUY), (SHORT, HOLD), (LONG, SELL), (LONG, HOLD)]
 SLOT_END = [LONG, SHORT, FLAT, FLAT, SHORT, FLAT, LONG]
-# Slots available in each position: the value of a position is the best of them.
-POSITION_SLOTS = {FLAT: (0, 1, 2), SHORT: (3, 4), LONG: (5, 6)}
 
 
 def to_cents(price: Column) -> Column:

@@ -201,9 +201,6 @@ def _numbers(df: DataFrame, cols: Sequence[str], parse_text: bool) -> dict[str,
     return out
 
 
-STAT_NAMES = ["n", "mean", "max", "min", "stddev_pop"]
-
-
 def _stats_aggs(x: Column, i: int) -> list[Column]:
     return [
         F.count(x).alias(f"_n{i}"),

@@ -130,10 +130,6 @@ def add_q_values(
     return joined.groupBy(*keys).applyInPandas(finish, out_schema)
 
 
-def cents_to_money(df: DataFrame, src: Sequence[str], dst: Sequence[str]) -> DataFrame:
-    return df.withColumns({d: F.col(s) / F.lit(100.0) for s, d in zip(src, dst)}).drop(*[s for s in src if s not in dst])
-
-
 def add_greedy_actions(df: DataFrame, q_cols: Sequence[str] = Q_COLS) -> DataFrame:
     flat, short, long_ = tr.greedy_actions([F.col(c) for c in q_cols])
     return df.withColumns({"action_flat": flat, "action_short": short, "action_long": long_})

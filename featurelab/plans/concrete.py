@@ -74,3 +74,8 @@ def select_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model frame: strength aliased as ``label`` beside the eight features."""
     parsed = concrete_parse(spark, tables_dir)
     return parsed.select("line_id", F.col(src.LABEL).alias("label"), *src.FEATURES)
+
+
+def ols_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """label - prediction of every training line of the least-squares fit."""
+    return concrete_regression(spark, tables_dir).select("line_id", "residual")

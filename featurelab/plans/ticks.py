@@ -267,3 +267,16 @@ def bellman_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = q_values_cents(spark, tables_dir).select("tick_id", "symbol", "z", "_d", *[f"_q{k}" for k in range(7)])
     swept = ops.bellman_step(q)
     return swept.select("tick_id", *[(F.col(f"_n{k}") / 100.0).alias(f"q{k}") for k in range(7)])
+
+
+def next_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelled tick, the Q-values of the next labelled row of its series (NULL at the end).
+
+    The next row is found by an equi-join on (symbol, z + 1), spreading even one
+    long series over all tasks.
+    """
+    q = q_values_cents(spark, tables_dir).select("tick_id", "symbol", "z", *[f"_q{k}" for k in range(7)])
+    nxt = q.select(
+        "symbol", (F.col("z") - 1).alias("z"), *[(F.col(f"_q{k}") / 100.0).alias(f"next_q{k}") for k in range(7)]
+    )
+    return q.join(nxt, ["symbol", "z"], "left").select("tick_id", *[f"next_q{k}" for k in range(7)])
