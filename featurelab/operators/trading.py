@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from featurelab.functions import trading as tr
 from featurelab.io import materialize
 from featurelab.operators import maxplus as mp
-from featurelab.operators.ordered import BLOCK, BLOCK_ROWS, RN, choose_block_width_us, index_series, with_blocks
+from featurelab.operators.ordered import BLOCK, RN, choose_block_width_us, index_series, with_blocks
 
 SERIES = ["symbol"]
 ORDER = ["DateTimeStamp", "tick_id"]

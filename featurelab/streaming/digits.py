@@ -8,7 +8,6 @@ model and appended per batch, incomplete ones go to the quarantine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.io import new_work_dir
 from featurelab.plans import digits as plans
