@@ -23,9 +23,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. A session without one (a local
-    test session) gets a fresh folder under the system temp directory, which is
-    then registered as its checkpoint directory.
+    It is read from ``spark.checkpoint.dir``. Only a session on a ``local``
+    master, where every task runs on this machine, may go without one: it gets
+    a fresh folder under the system temp directory. On a cluster a machine-local
+    folder would be invisible to other executors and lost with this host, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,6 +35,11 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder every executor can reach "
+                "(for example on HDFS or object storage) for checkpoints and intermediate tables"
+            )
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="featurelab-")
