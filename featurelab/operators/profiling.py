@@ -357,17 +357,24 @@ def correlation_matrix(
     Each pair uses the rows where both values are numbers. The result is NULL
     with fewer than 2 such rows or zero variance on either side. One scan
     produces per-partition moment sums (NumPy matrix products over Arrow
-    batches); the reduction per pair re-centres them on the pair's mean. The
-    shuffle carries one row per pair and partition, independent of row count;
-    ``max_partials`` bounds it by coalescing the scan.
+    batches); the reduction per pair re-centres them on the pair's mean.
+
+    The shuffle carries one row per pair and Gram task, so it must not grow
+    with the number of input splits: with 128 MB splits of a wide table, one
+    pair matrix per split would shuffle more bytes than the table holds. The
+    scan is therefore coalesced (no shuffle; neighbouring splits share a task)
+    to ``max_partials`` tasks, by default the cluster's total cores: every
+    core keeps one running Gram matrix, as a tree reduction would, and the
+    shuffle is cores x pairs rows whatever the table size.
     """
     cols = list(cols)
     if numbers is None:
         numbers = _numbers(df, cols, True)
     names = [f"_x{i}" for i in range(len(cols))]
     nums = df.select(*[numbers[c].alias(n) for c, n in zip(cols, names)])
-    if max_partials is not None:
-        nums = nums.coalesce(max_partials)
+    if max_partials is None:
+        max_partials = df.sparkSession.sparkContext.defaultParallelism
+    nums = nums.coalesce(max(int(max_partials), 1))
     parts = _gram_partials(nums, names)
     w = Window.partitionBy("i", "j")
     total = F.sum("n").over(w)
