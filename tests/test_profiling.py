@@ -99,6 +99,20 @@ def test_correlations_match_sql_aggregates(loans, spark):
     assert a[("AMT", "AMT")] == 1.0 and a[("FLAG", "FLAG")] is None
 
 
+def test_correlations_do_not_depend_on_the_number_of_gram_tasks(loans, spark):
+    # Many small partitions, then one Gram accumulator per task at three task counts.
+    spread = loans.unionByName(loans.withColumn("APPLICATION_ID", F.col("APPLICATION_ID") + 100)).repartition(12)
+    cols = ["TARGET", "DAYS_BIRTH", "AMT", "APPLICATION_ID"]
+    results = []
+    for tasks in (1, 5, 12):
+        rows = prof.correlation_matrix(spread, cols, max_partials=tasks).collect()
+        results.append({(r["feature_1"], r["feature_2"]): r["corr"] for r in rows})
+    for other in results[1:]:
+        assert other.keys() == results[0].keys()
+        for k, v in results[0].items():
+            assert (v is None and other[k] is None) or math.isclose(v, other[k], rel_tol=1e-9, abs_tol=1e-12), k
+
+
 def test_quantiles_are_data_values(loans):
     rows = prof.approx_quantiles(loans, ["DAYS_BIRTH", "FLAG"], [0.25, 0.5, 0.75]).collect()
     days = sorted(float(r[3]) for r in ROWS)
