@@ -14,17 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelab.functions.columns import named_values
 from featurelab.functions.numbers import DECIMAL_LITERAL
 
 
 def _long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """(keys..., feature, value) with one row per row and column, value as text."""
-    return df.select(
-        *keys,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols])
-        ).alias("_fv"),
-    ).select(*keys, "_fv.feature", "_fv.value")
+    return df.select(*keys, F.explode(named_values(cols)).alias("_fv")).select(*keys, "_fv.feature", "_fv.value")
 
 
 def fit_label_codes(train: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -49,7 +45,8 @@ def apply_label_codes(
     df: DataFrame, codes: DataFrame, cols: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
     """(keys..., feature, value, code) for every row and encoded column of ``df``."""
-    present = [c for c in cols if c in df.columns]
+    names = set(df.columns)
+    present = [c for c in cols if c in names]
     values = _long_values(df, present, keys)
     n_codes = codes.select("feature", "n_codes").distinct()
     every = df.sparkSession.createDataFrame([(c,) for c in present], "feature string")

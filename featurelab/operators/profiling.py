@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelab.functions.columns import as_double, named_values, null_or_nan
 from featurelab.functions.missing import is_missing, is_missing_float, is_missing_text
 from featurelab.functions.numbers import parse_decimal
 
@@ -67,16 +68,19 @@ def missing_report(
     return add_rank(rep, order)
 
 
-def _missing_pred(df: DataFrame, name: str, text_rule: bool, never_missing: Sequence[str]) -> Column:
-    field = df.schema[name]
-    c = F.col(f"`{name}`")
+def _fields(df: DataFrame) -> dict[str, T.StructField]:
+    """Fields by name, from one schema fetch (each ``df.schema`` is a round trip to the JVM)."""
+    return {f.name: f for f in df.schema.fields}
+
+
+def missing_flag(field: T.StructField, text_rule: bool, never_missing: Sequence[str]) -> Column:
+    """True where the column's value counts as missing under the rule for its type."""
+    name = field.name
     if name in never_missing:
         return F.lit(False)
     if isinstance(field.dataType, T.StringType) and text_rule:
-        return F.coalesce(is_missing_text(c), F.lit(True))
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return F.coalesce(is_missing_float(c), F.lit(True))
-    return c.isNull()
+        return F.coalesce(is_missing_text(F.col(f"`{name}`")), F.lit(True))
+    return null_or_nan(name, field.dataType)
 
 
 def _every_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -100,10 +104,9 @@ def long_missing_report(
     grow with the number of columns and partial aggregation leaves one row per
     column and task before the shuffle. Names are attached at the end.
     """
-    cols = df.columns
-    flags = df.select(
-        F.posexplode(F.array(*[_missing_pred(df, c, text_rule, never_missing).cast("int") for c in cols]))
-    )
+    fields = df.schema.fields
+    cols = [f.name for f in fields]
+    flags = df.select(F.posexplode(F.array(*[missing_flag(f, text_rule, never_missing).cast("int") for f in fields])))
     counts = flags.groupBy("pos").agg(F.sum("col").alias("n_missing"), F.count(F.lit(1)).alias("_rows"))
     rep = _positions(df, cols).join(counts, "pos", "left")
     pct = F.when(F.col("_rows") > 0, F.floor(F.col("n_missing") * 100 / F.col("_rows")).cast("bigint"))
@@ -139,11 +142,7 @@ def cardinality_report(df: DataFrame) -> DataFrame:
     Unpivots to (feature, value), de-duplicates with map-side combine, then counts
     per feature: two shuffles whatever the number of columns.
     """
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns])
-        ).alias("_fv")
-    ).select("_fv.feature", "_fv.value")
+    pairs = df.select(F.explode(named_values(df.columns)).alias("_fv")).select("_fv.feature", "_fv.value")
     counts = pairs.distinct().groupBy("feature").agg(F.count(F.lit(1)).alias("n_unique"))
     # Columns of an empty table still get a row.
     every = df.sparkSession.createDataFrame([(c,) for c in df.columns], "feature string")
@@ -162,11 +161,7 @@ def approx_cardinality_report(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     "fewer than 3 values" decision matches the exact report.
     """
     cols = df.columns
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols])
-        ).alias("_fv")
-    ).select("_fv.feature", "_fv.value")
+    pairs = df.select(F.explode(named_values(cols)).alias("_fv")).select("_fv.feature", "_fv.value")
     per = pairs.groupBy("feature").agg(
         F.approx_count_distinct("value", rsd).alias("_h"),
         F.count("value").alias("_n"),
@@ -189,8 +184,13 @@ def approx_cardinality_report(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def _numbers(df: DataFrame, cols: Sequence[str], parse_text: bool) -> dict[str, Column]:
     out = {}
+    fields = _fields(df)
     for c in cols:
-        field = df.schema[c]
+        field = fields[c]
+        plain = as_double(c, field.dataType)
+        if plain is not None:
+            out[c] = plain
+            continue
         col = F.col(f"`{c}`")
         if isinstance(field.dataType, T.StringType) and parse_text:
             out[c] = parse_decimal(col)
@@ -251,7 +251,8 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
     """
     aggs = []
     kinds = {}
-    for i, field in enumerate(df.schema.fields):
+    fields = df.schema.fields
+    for i, field in enumerate(fields):
         col = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
             x = parse_decimal(col)
@@ -270,7 +271,7 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
     wide = df.agg(*aggs)
     structs = []
     for i, kind in kinds.items():
-        name = df.schema.fields[i].name
+        name = fields[i].name
         keep = F.lit(True) if kind == "number" else (F.col(f"_bad{i}") == 0) & (F.col(f"_n{i}") > 0)
         structs.append(F.when(keep, _stats_struct(F.lit(name), i)))
     return wide.select(F.explode(F.array(*structs)).alias("_s")).filter(F.col("_s").isNotNull()).select("_s.*")

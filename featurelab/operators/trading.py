@@ -60,7 +60,8 @@ def add_rewards(lab: DataFrame, cost: float = tr.DEFAULT_COST) -> DataFrame:
 
 
 def _q_schema(df: DataFrame, keep: Sequence[str], q_names: Sequence[str]) -> T.StructType:
-    fields = [df.schema[c] for c in keep]
+    schema = df.schema
+    fields = [schema[c] for c in keep]
     return T.StructType([*fields, *[T.StructField(c, T.LongType()) for c in q_names]])
 
 

@@ -93,7 +93,8 @@ def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unseen_test_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     tr, te = train(spark, tables_dir), test(spark, tables_dir)
-    shared = [c for c in tr.columns if c != src.ID and c in te.columns]
+    test_cols = set(te.columns)
+    shared = [c for c in tr.columns if c != src.ID and c in test_cols]
     cols = enc.text_columns(tr, shared)
     if not cols:
         return spark.createDataFrame([], "feature string, value string, n_test bigint")

@@ -151,7 +151,8 @@ def label_ticks(c: DataFrame, width_us: int | None = None, cost: float = tr.DEFA
     """The labelled training table from clean ticks (columns ``LABEL_COLUMNS``)."""
     lab = add_depth_features(ops.labelled_rows(c, width_us=width_us))
     lab = ops.add_rewards(lab, cost)
-    keep = [col for col in LABEL_COLUMNS if col in lab.columns] + ["_block", "_d"]
+    present = set(lab.columns)
+    keep = [col for col in LABEL_COLUMNS if col in present] + ["_block", "_d"]
     q = ops.add_q_values(lab.select(*keep), cost)
     q = q.withColumns({f"q{k}": F.col(f"_q{k}") / 100.0 for k in range(7)})
     q = ops.add_greedy_actions(q, [f"_q{k}" for k in range(7)])

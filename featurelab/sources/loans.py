@@ -30,7 +30,8 @@ def read_csv_as_text(spark: SparkSession, path: str, id_col: str = ID, **options
 
 def check_test_columns(train: DataFrame, test: DataFrame) -> list[str]:
     """Train columns the test table lacks, other than TARGET (empty when they agree)."""
-    return [c for c in train.columns if c != TARGET and c not in test.columns]
+    test_cols = set(test.columns)
+    return [c for c in train.columns if c != TARGET and c not in test_cols]
 
 
 def valid_train(train: DataFrame) -> DataFrame:
@@ -50,8 +51,9 @@ def combined(train: DataFrame, test: DataFrame) -> DataFrame:
     tr = valid_train(train).distinct().select(
         F.col(ID), F.lit("train").alias("split"), F.col(TARGET), *[F.col(f"`{c}`") for c in others]
     )
+    test_cols = set(test.columns)
     te_cols = []
     for c in others:
-        te_cols.append(F.col(f"`{c}`") if c in test.columns else F.lit(None).cast(T.StringType()).alias(c))
+        te_cols.append(F.col(f"`{c}`") if c in test_cols else F.lit(None).cast(T.StringType()).alias(c))
     te = test.distinct().select(F.col(ID), F.lit("test").alias("split"), F.lit(None).cast("string").alias(TARGET), *te_cols)
     return tr.unionByName(te)
