@@ -284,22 +284,23 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
 _MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy", "ax", "ay"]
 
 
-def _gram_partials(numbers: DataFrame, names: Sequence[str]) -> DataFrame:
+def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFrame:
     """Per partition, pairwise-complete moment sums for every pair i <= j.
 
+    ``numbers`` holds one ``array<double>`` column of ``k`` values per row
+    (NULL where a value is missing); one list column travels through Arrow
+    instead of ``k`` separate columns.
+
     Each partition shifts every column by its own first value (``a``) before
     summing, so sums of squares do not cancel; the shift travels with the sums
     and the reduction re-centres them exactly. Output rows: (i, j, n, sx, sy,
     sxx, syy, sxy, ax, ay), one per pair and partition.
     """
-    k = len(names)
     iu, ju = np.triu_indices(k)
     schema = T.StructType(
         [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType())]
         + [T.StructField(m, T.DoubleType()) for m in _MOMENTS]
     )
-    col_names = list(names)
-
     def partials(batches):
         n = np.zeros((k, k))
         sx = np.zeros((k, k))
@@ -309,7 +310,7 @@ def _gram_partials(numbers: DataFrame, names: Sequence[str]) -> DataFrame:
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = pdf[col_names].to_numpy(dtype=np.float64, na_value=np.nan)
+            x = np.array(pdf[values_col].tolist(), dtype=np.float64).reshape(len(pdf), k)
             if shift is None:
                 shift = np.full(k, np.nan)
             unset = np.isnan(shift)
@@ -371,12 +372,11 @@ def correlation_matrix(
     cols = list(cols)
     if numbers is None:
         numbers = _numbers(df, cols, True)
-    names = [f"_x{i}" for i in range(len(cols))]
-    nums = df.select(*[numbers[c].alias(n) for c, n in zip(cols, names)])
+    nums = df.select(F.array(*[numbers[c] for c in cols]).alias("_v"))
     if max_partials is None:
         max_partials = df.sparkSession.sparkContext.defaultParallelism
     nums = nums.coalesce(max(int(max_partials), 1))
-    parts = _gram_partials(nums, names)
+    parts = _gram_partials(nums, len(cols))
     w = Window.partitionBy("i", "j")
     total = F.sum("n").over(w)
     mean_x = F.coalesce(F.try_divide(F.sum(F.col("sx") + F.col("n") * F.col("ax")).over(w), total), F.lit(0.0))
