@@ -13,7 +13,7 @@ from featurelab.functions import trading as tr
 from featurelab.io import materialize, read_table, table_path
 from featurelab.operators import profiling as prof
 from featurelab.operators import trading as ops
-from featurelab.operators.ordered import next_values, row_index as index_rows
+from featurelab.operators.ordered import choose_block_width_us, next_values, row_index as index_rows
 from featurelab.sources import ticks as src
 
 LABEL_COLUMNS = [
@@ -67,10 +67,23 @@ def depth_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_block_width_us(spark: SparkSession, tables_dir: str, per_symbol: bool) -> int:
+    """Block width for ordered work on clean ticks, estimated from the raw feed.
+
+    The width only bounds how many rows a block holds, so it need not be exact:
+    counting raw rows (copies and invalid ticks included) can only make blocks
+    smaller. The estimate is a two-column partial aggregate over the feed, with
+    no de-duplication shuffle, so the query that follows cleans the feed once.
+    """
+    raw = feed(spark, tables_dir).select(src.normalise_symbol(F.col("symbol")).alias("symbol"), "ts")
+    return choose_block_width_us(raw.filter(F.col("ts").isNotNull()), "ts", ops.SERIES if per_symbol else [])
+
+
 def next_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next tick's id and price within each symbol's series (NULL for the last)."""
-    c = clean_once(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
-    out = next_values(c, ops.SERIES, ops.ORDER, ["tick_id", "Price"], ts_col="DateTimeStamp")
+    width = feed_block_width_us(spark, tables_dir, per_symbol=True)
+    c = clean(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
+    out = next_values(c, ops.SERIES, ops.ORDER, ["tick_id", "Price"], ts_col="DateTimeStamp", width_us=width)
     return out.select(
         "tick_id", "symbol", "DateTimeStamp", "Price",
         F.col("next_tick_id"), F.col("next_Price").alias("next_price"),
@@ -79,8 +92,9 @@ def next_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gapless position z of every clean tick in one global (DateTimeStamp, tick_id) order."""
-    c = clean_once(spark, tables_dir).select("tick_id", "DateTimeStamp")
-    return index_rows(c, ops.ORDER, ts_col="DateTimeStamp").select("tick_id", "z")
+    width = feed_block_width_us(spark, tables_dir, per_symbol=False)
+    c = clean(spark, tables_dir).select("tick_id", "DateTimeStamp")
+    return index_rows(c, ops.ORDER, ts_col="DateTimeStamp", width_us=width).select("tick_id", "z")
 
 
 def top_two_symbols(c: DataFrame) -> tuple[str, str]:
