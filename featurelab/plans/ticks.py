@@ -120,7 +120,9 @@ def positional_join(
 
 
 def labelled(spark: SparkSession, tables_dir: str, width_us: int | None = None) -> DataFrame:
-    return ops.labelled_rows(clean_once(spark, tables_dir), width_us=width_us)
+    if width_us is None:
+        width_us = feed_block_width_us(spark, tables_dir, per_symbol=True)
+    return ops.labelled_rows(clean(spark, tables_dir), width_us=width_us)
 
 
 def reward_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +176,8 @@ def label_ticks(c: DataFrame, width_us: int | None = None, cost: float = tr.DEFA
 
 
 def tick_labelling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return label_ticks(clean_once(spark, tables_dir))
+    width = feed_block_width_us(spark, tables_dir, per_symbol=True)
+    return label_ticks(clean(spark, tables_dir), width_us=width)
 
 
 def tick_label_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
