@@ -283,6 +283,10 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
 
 _MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy", "ax", "ay"]
 
+# Largest number of (pair, task) partial rows a correlation report shuffles
+# before its scan is coalesced: about 5 GB of moment sums.
+PAIR_ROW_BUDGET = 64_000_000
+
 
 def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFrame:
     """Per partition, pairwise-complete moment sums for every pair i <= j.
@@ -365,16 +369,21 @@ def correlation_matrix(
     with the number of input splits: with 128 MB splits of a wide table, one
     pair matrix per split would shuffle more bytes than the table holds. The
     scan is therefore coalesced (no shuffle; neighbouring splits share a task)
-    to ``max_partials`` tasks, by default the cluster's total cores: every
-    core keeps one running Gram matrix, as a tree reduction would, and the
-    shuffle is cores x pairs rows whatever the table size.
+    to at most ``max_partials`` tasks. By default that is as many tasks as keep
+    the pair rows within ``PAIR_ROW_BUDGET``, but never fewer than the
+    cluster's total cores: a narrow report (few pairs) keeps the parallelism
+    of its input, and a wide one gets one running Gram matrix per core, as a
+    tree reduction would. Coalescing to more tasks than the input has is a
+    no-op.
     """
     cols = list(cols)
     if numbers is None:
         numbers = _numbers(df, cols, True)
     nums = df.select(F.array(*[numbers[c] for c in cols]).alias("_v"))
     if max_partials is None:
-        max_partials = df.sparkSession.sparkContext.defaultParallelism
+        pairs = len(cols) * (len(cols) + 1) // 2
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        max_partials = max(cores, PAIR_ROW_BUDGET // max(pairs, 1))
     nums = nums.coalesce(max(int(max_partials), 1))
     parts = _gram_partials(nums, len(cols))
     w = Window.partitionBy("i", "j")
