@@ -28,6 +28,8 @@ BLOCK_ROWS = "_block_rows"
 
 # A block should hold about this many rows of the densest series.
 DEFAULT_ROWS_PER_BLOCK = 500_000
+# Narrowest block: one second.
+MIN_WIDTH_US = 1_000_000
 
 
 def block_of(ts: Column, width_us: int) -> Column:
@@ -35,15 +37,29 @@ def block_of(ts: Column, width_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("bigint")
 
 
+def _fullest_block(df: DataFrame, ts_col: str, series_cols: Sequence[str], width_us: int) -> int:
+    """Rows of the fullest (series, block) at this width (partial aggregate, one result row)."""
+    per_block = df.groupBy(*series_cols, block_of(F.col(ts_col), width_us).alias("_b")).agg(F.count(F.lit(1)).alias("n"))
+    row = per_block.agg(F.max("n").alias("n")).first()
+    return int(row["n"]) if row is not None and row["n"] is not None else 0
+
+
 def choose_block_width_us(
     df: DataFrame,
     ts_col: str,
     series_cols: Sequence[str],
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    refinements: int = 4,
 ) -> int:
-    """Block width so that the densest series gets about ``rows_per_block`` rows per block.
-
-    One aggregate over two columns; the result is a single row.
+    """Block width so that no (series, block) holds much more than ``rows_per_block`` rows.
+
+    The first estimate assumes the densest series is evenly spread over its
+    time span (one aggregate over two columns). Bursts break that assumption,
+    so up to ``refinements`` passes count the rows of the fullest block and
+    shrink the width by the overshoot until it holds at most twice the target.
+    Each pass is a partial aggregate over the same two columns. The width never
+    goes below one second; rows sharing one second of one series cannot be
+    split by time.
     """
     per_series = df.groupBy(*series_cols).agg(
         F.count(F.lit(1)).alias("n"),
@@ -53,9 +69,18 @@ def choose_block_width_us(
     row = per_series.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if row is None or row["n"] is None:
         return 86_400_000_000
+    target = max(rows_per_block, 1)
     span = max(int(row["hi"]) - int(row["lo"]) + 1, 1)
-    blocks = max(int(row["n"]) // max(rows_per_block, 1), 1)
-    return max(span // blocks + 1, 1_000_000)
+    blocks = max(int(row["n"]) // target, 1)
+    width = max(span // blocks + 1, MIN_WIDTH_US)
+    for _ in range(refinements):
+        if int(row["n"]) <= 2 * target or width <= MIN_WIDTH_US:
+            break
+        fullest = _fullest_block(df, ts_col, series_cols, width)
+        if fullest <= 2 * target:
+            break
+        width = max(width * target // fullest, MIN_WIDTH_US)
+    return width
 
 
 def with_blocks(df: DataFrame, ts_col: str, width_us: int) -> DataFrame:
