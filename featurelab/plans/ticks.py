@@ -34,11 +34,6 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.clean_ticks(feed(spark, tables_dir))
 
 
-def clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean ticks written once to the shared folder, for plans that read them in several branches."""
-    return materialize(clean(spark, tables_dir), "clean-ticks")
-
-
 def tick_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean tick table: latest revision per tick, valid prices, renamed columns."""
     return clean(spark, tables_dir)
@@ -110,9 +105,15 @@ def top_two_symbols(c: DataFrame) -> tuple[str, str]:
 def positional_join(
     spark: SparkSession, tables_dir: str, symbol_a: str | None = None, symbol_b: str | None = None
 ) -> DataFrame:
-    """Pair the n-th tick of symbol_a with the n-th tick of symbol_b."""
-    c = clean_once(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
+    """Pair the n-th tick of symbol_a with the n-th tick of symbol_b.
+
+    Without both symbols, the two with the most clean ticks are paired; their
+    exact counts need the cleaned feed before the pairing plan is built, so
+    the four columns used are cleaned once and written to the shared folder.
+    """
+    c = clean(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
     if symbol_a is None or symbol_b is None:
+        c = materialize(c, "clean-tick-prices")
         a, b = top_two_symbols(c)
         symbol_a = symbol_a or a
         symbol_b = symbol_b or b
