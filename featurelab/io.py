@@ -76,6 +76,10 @@ def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = Non
     writer.save(path)
 
 
+# Intermediate tables written by ``materialize``: (application id, location).
+_MATERIALIZED: list[tuple[str, str]] = []
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
@@ -83,8 +87,31 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     several branches (Spark shares no sub-plan between branches unless their
     shuffles are identical): the input is computed once, its lineage is cut,
     and every branch scans a compact columnar copy that survives executor loss.
+    The copy stays until ``drop_materialized`` removes it.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
+    _MATERIALIZED.append((spark.sparkContext.applicationId, path))
     return spark.read.parquet(path)
+
+
+def drop_materialized(spark: SparkSession) -> int:
+    """Delete the intermediate tables this application wrote with ``materialize``.
+
+    Call it once the results that read them are written: DataFrames built on
+    them cannot be evaluated afterwards. Only folders created by this
+    application are touched; streaming checkpoints and outputs are not. Returns
+    the number of folders removed.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    jvm = sc._jvm
+    hadoop_conf = sc._jsc.hadoopConfiguration()
+    removed = 0
+    for entry in [e for e in _MATERIALIZED if e[0] == app]:
+        path = jvm.org.apache.hadoop.fs.Path(entry[1])
+        path.getFileSystem(hadoop_conf).delete(path, True)
+        _MATERIALIZED.remove(entry)
+        removed += 1
+    return removed

@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.io import materialize, shared_dir, write_replacing_partitions, write_table
+from featurelab.io import drop_materialized, materialize, shared_dir, write_replacing_partitions, write_table
 from featurelab.operators import encoding as enc
 from featurelab.operators import models as mdl
 from featurelab.operators import profiling as prof
@@ -171,12 +171,16 @@ def main(argv: list[str] | None = None) -> None:
         "tick-ingest": tick_ingest_job, "tick-labelling": tick_labelling_job, "article-ingest": article_ingest_job,
         "article-features": article_features_job, "concrete-regression": concrete_regression_job,
     }
-    if args.job in two:
-        if not args.test_input:
-            p.error("--test-input is required for this job")
-        two[args.job](spark, args.input, args.test_input, args.output)
-    else:
-        one[args.job](spark, args.input, args.output)
+    if args.job in two and not args.test_input:
+        p.error("--test-input is required for this job")
+    try:
+        if args.job in two:
+            two[args.job](spark, args.input, args.test_input, args.output)
+        else:
+            one[args.job](spark, args.input, args.output)
+    finally:
+        # The outputs are written (or the job failed): intermediate copies are no longer read.
+        drop_materialized(spark)
 
 
 if __name__ == "__main__":

@@ -51,3 +51,21 @@ def test_local_master_gets_a_fresh_folder():
     a = io.shared_dir(FakeSession("local[2]"))
     b = io.shared_dir(FakeSession("local[2]"))
     assert a != b and "featurelab-" in a
+
+
+def test_drop_materialized_removes_only_its_own_copies(spark, scratch, monkeypatch):
+    import os
+
+    # Track only this test's copies, so copies other tests still read survive.
+    monkeypatch.setattr(io, "_MATERIALIZED", [])
+    kept = os.path.join(scratch, "kept")
+    spark.range(3).write.parquet(kept)
+    copy = io.materialize(spark.range(5), "small-copy")
+    assert copy.count() == 5
+    path = io._MATERIALIZED[-1][1]
+    local = path.replace("file:", "", 1)
+    assert os.path.exists(local)
+    assert io.drop_materialized(spark) >= 1
+    assert not os.path.exists(local)
+    assert os.path.exists(kept)
+    assert io.drop_materialized(spark) == 0
