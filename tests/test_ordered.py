@@ -44,3 +44,37 @@ def test_width_never_below_one_second(spark):
     ts = dt.datetime(2024, 1, 2, 9, 30)
     df = series(spark, [("AAA", ts)] * 3000)
     assert ordered.choose_block_width_us(df, "ts", ["symbol"], rows_per_block=500) >= ordered.MIN_WIDTH_US
+
+
+def brute_force(rows):
+    """Per symbol, sorted by (ts, id): position and the next row's id and value."""
+    out = {}
+    by_symbol = {}
+    for r in rows:
+        by_symbol.setdefault(r[0], []).append(r)
+    for rs in by_symbol.values():
+        rs.sort(key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(rs):
+            nxt = rs[i + 1] if i + 1 < len(rs) else None
+            out[r[2]] = (i, nxt[2] if nxt else None, nxt[3] if nxt else None)
+    return out
+
+
+def test_index_and_next_values_match_brute_force_with_ties_gaps_and_nulls(spark):
+    # Made-up series: ties on one timestamp, long gaps (empty blocks), NULL values to carry.
+    start = dt.datetime(2024, 1, 2, 9)
+    rows = []
+    tid = 0
+    for sym, offsets in {"AAA": [0, 0, 0, 1, 1, 2, 30, 30, 31, 400, 400], "BBB": [0, 5, 5, 900], "CCC": [7]}.items():
+        for k, sec in enumerate(offsets):
+            tid += 1
+            value = None if k % 3 == 1 else float(tid)
+            rows.append((sym, start + dt.timedelta(seconds=sec), tid, value))
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, tick_id bigint, v double")
+    want = brute_force(rows)
+    for width in (1_000_000, 7_000_000, 86_400_000_000):
+        got = ordered.index_series(
+            ordered.with_blocks(df, "ts", width), ["symbol"], ["ts", "tick_id"], lead_cols=["tick_id", "v"]
+        ).select("tick_id", "z", "next_tick_id", "next_v")
+        found = {r["tick_id"]: (r["z"], r["next_tick_id"], r["next_v"]) for r in got.collect()}
+        assert found == want, width
