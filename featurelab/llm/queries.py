@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.io import read_table
+from featurelab.io import new_work_dir, read_table
 from featurelab.llm.bpe import BytePairCodec, decode_texts, encode_texts
 from featurelab.llm.common import held_out
+from featurelab.llm.html_text import extract_main_text
+from featurelab.llm.pivots import nearest_neighbours
 from featurelab.llm.quality import score_quality
 from featurelab.llm.simhash import near_duplicates
 from featurelab.llm.toxicity import score_toxicity
+from featurelab.llm.warc import read_warc, with_revisits, write_warc
 from featurelab.llm.winnowing import contamination
 
 
@@ -53,13 +56,14 @@ def token_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
-    """Number of tokens and digests of the ids and of the text decoded from them."""
+def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """Number of tokens and digests of the ids and of the text decoded from them, and the columns ``more``."""
     return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 
@@ -76,3 +80,33 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(docs, shingle=3, radius=3).select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives in the shared folder and read back from them."""
+    pages = read_table(spark, tables_dir, "pages").select(
+        F.col("page_id").alias("record_id"),
+        F.col("url").alias("target_uri"),
+        F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"),
+    )
+    folder = new_work_dir(spark, "warc")
+    write_warc(with_revisits(pages), folder, roll_bytes=256 << 20)
+    return read_warc(spark, folder).select(
+        F.when(F.col("record_id") != "", F.col("record_id")).cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
