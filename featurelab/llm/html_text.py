@@ -200,7 +200,7 @@ def _normal(values: list[float]) -> list[float]:
     return [v / total for v in values]
 
 
-def fit_page_model(pages: list[str], smoothing: float = 0.01) -> PageModel:
+def fit_page_model(pages: list[str], smoothing: float = 0.001) -> PageModel:
     """Potentials as smoothed log-ratios of counts over labelled pages."""
     states, follow, seen = Counter(), Counter(), Counter()
     for html in pages:

@@ -186,7 +186,7 @@ def _calibrate(points: list[tuple[float, int]]) -> tuple[float, float]:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, usable: Column, per_class: tuple[int, int] = (8000, 2000), max_chars: int = 100_000
+    docs: DataFrame, labels: DataFrame, usable: Column, per_class: tuple[int, int] = (8000, 2000), max_chars: int = 20_000
 ) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5).
 
