@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction, optional exponent.
-DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_decimal(c: Column, pattern: str = DECIMAL_LITERAL, strip: str | None = None) -> Column:
@@ -24,5 +24,5 @@ def parse_decimal(c: Column, pattern: str = DECIMAL_LITERAL, strip: str | None =
     if strip is None:
         trimmed = F.trim(c)
     else:
-        trimmed = F.regexp_replace(c, f"^{strip}+|{strip}+$", "")
+        trimmed = F.regexp_replace(c, rf"^{strip}+|{strip}+\z", "")
     return F.when(trimmed.rlike(pattern), trimmed.try_cast("double"))

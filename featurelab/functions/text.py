@@ -44,17 +44,10 @@ def tokenize(text: Column) -> Column:
     behaviour of a Java ``split`` on ``\\s``.
     """
     lowered = F.lower(text)
-    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + r"+\z", "")
     empty = F.array().cast("array<string>")
     return (
         F.when(text.isNull(), empty)
         .when((stripped == F.lit("")) & (text != F.lit("")), empty)
         .otherwise(F.split(stripped, WHITESPACE_CLASS, -1))
     )
-
-
-def remove_stop_words(tokens: Column, stop_words: list[str] | None = None) -> Column:
-    """Tokens that are not stop words (ignoring case), order kept."""
-    words = [w.lower() for w in (stop_words or ENGLISH_STOP_WORDS)]
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, F.lower(t)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,43 @@ def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = Non
     writer.save(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop file system of ``path`` and a function from text to its path objects."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
+def read_current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that ``swap_table`` keeps at ``path``; None only if there has never been one.
+
+    A run that stopped between the two renames of a swap left the table under its
+    ``-replaced-`` name, where it is found. Any failed read is an error.
+    """
+    files, make = _file_system(spark, path)
+    if files.exists(make(path)):
+        return spark.read.parquet(path)
+    replaced = files.globStatus(make(f"{path}-replaced-*")) or []
+    if not len(replaced):
+        return None
+    latest = max(replaced, key=lambda s: s.getPath().getName())
+    return spark.read.parquet(latest.getPath().toString())
+
+
+def swap_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace the table at ``path`` only once ``df`` is written completely.
+
+    ``df`` may read the old table. That one stays beside the new one as
+    ``<path>-replaced-<time>``, for the operator of the job to remove.
+    """
+    files, make = _file_system(df.sparkSession, path)
+    stamp = f"{time.time_ns():020d}"
+    write_table(df, f"{path}-new-{stamp}", partition_cols)
+    if files.exists(make(path)) and not files.rename(make(path), make(f"{path}-replaced-{stamp}")):
+        raise OSError(f"cannot rename {path}")
+    if not files.rename(make(f"{path}-new-{stamp}"), make(path)):
+        raise OSError(f"cannot rename the new table to {path}")
+
+
 # Intermediate tables written by ``materialize``: (application id, location).
 _MATERIALIZED: list[tuple[str, str]] = []
 

@@ -47,6 +47,11 @@ def apply_label_codes(
     """(keys..., feature, value, code) for every row and encoded column of ``df``."""
     names = set(df.columns)
     present = [c for c in cols if c in names]
+    if not present:
+        keyed = df.select(*keys).limit(0)
+        return keyed.withColumns(
+            {"feature": F.lit("").cast("string"), "value": F.lit("").cast("string"), "code": F.lit(0).cast("int")}
+        )
     values = _long_values(df, present, keys)
     n_codes = codes.select("feature", "n_codes").distinct()
     every = df.sparkSession.createDataFrame([(c,) for c in present], "feature string")

@@ -83,10 +83,6 @@ def missing_flag(field: T.StructField, text_rule: bool, never_missing: Sequence[
     return null_or_nan(name, field.dataType)
 
 
-def _every_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
-
-
 def _positions(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "pos int, feature string")
 
@@ -281,13 +277,29 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
 # Correlations
 # ---------------------------------------------------------------------------
 
-_MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy", "ax", "ay"]
+_MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy", "ax", "ay", "xlo", "xhi", "ylo", "yhi"]
 
 # Largest number of (pair, task) partial rows a correlation report shuffles
 # before its scan is coalesced: about 5 GB of moment sums.
 PAIR_ROW_BUDGET = 64_000_000
 
 
+def _extend_ranges(low: np.ndarray, high: np.ndarray, x: np.ndarray) -> None:
+    """Widen ``low[i, j]``..``high[i, j]`` by the values of column i in rows where i and j are both present.
+
+    Rows with the same columns present are reduced together.
+    """
+    patterns, member = np.unique(~np.isnan(x), axis=0, return_inverse=True)
+    order = np.argsort(member.ravel(), kind="stable")
+    ends = np.cumsum(np.bincount(member.ravel(), minlength=len(patterns)))
+    for present, rows in zip(patterns, np.split(order, ends[:-1])):
+        cols = np.flatnonzero(present)
+        if len(cols):
+            values, block = x[np.ix_(rows, cols)], np.ix_(cols, cols)
+            low[block] = np.minimum(low[block], values.min(axis=0)[:, None])
+            high[block] = np.maximum(high[block], values.max(axis=0)[:, None])
+
+
 def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFrame:
     """Per partition, pairwise-complete moment sums for every pair i <= j.
 
@@ -295,10 +307,11 @@ def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFr
     (NULL where a value is missing); one list column travels through Arrow
     instead of ``k`` separate columns.
 
-    Each partition shifts every column by its own first value (``a``) before
-    summing, so sums of squares do not cancel; the shift travels with the sums
-    and the reduction re-centres them exactly. Output rows: (i, j, n, sx, sy,
-    sxx, syy, sxy, ax, ay), one per pair and partition.
+    Each partition shifts every column by the median of its first batch (``a``)
+    before summing, so sums of squares do not cancel; the shift travels with the
+    sums and the reduction re-centres them exactly. The least and largest value of
+    either column over the pair's complete rows tell constants from small
+    variances. Output rows: (i, j, ``_MOMENTS``), one per pair and partition.
     """
     iu, ju = np.triu_indices(k)
     schema = T.StructType(
@@ -310,6 +323,7 @@ def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFr
         sx = np.zeros((k, k))
         sxx = np.zeros((k, k))
         sxy = np.zeros((k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         shift = None
         for pdf in batches:
             if len(pdf) == 0:
@@ -319,8 +333,9 @@ def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFr
                 shift = np.full(k, np.nan)
             unset = np.isnan(shift)
             if unset.any():
-                first = np.array([x[~np.isnan(x[:, c]), c][0] if (~np.isnan(x[:, c])).any() else np.nan for c in range(k)])
-                shift[unset] = first[unset]
+                some = np.flatnonzero(unset & ~np.isnan(x).all(axis=0))
+                shift[some] = np.nanmedian(x[:, some], axis=0)
+            _extend_ranges(low, high, x)
             x = x - np.where(np.isnan(shift), 0.0, shift)
             m = ~np.isnan(x)
             mf = m.astype(np.float64)
@@ -344,6 +359,10 @@ def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFr
                 "sxy": sxy[iu, ju],
                 "ax": a[iu],
                 "ay": a[ju],
+                "xlo": low[iu, ju],
+                "xhi": high[iu, ju],
+                "ylo": low.T[iu, ju],
+                "yhi": high.T[iu, ju],
             }
         )
 
@@ -397,13 +416,11 @@ def correlation_matrix(
         F.sum(F.col("sxy") + dx * F.col("sy") + dy * F.col("sx") + n * dx * dy).alias("cxy"),
         F.sum(F.col("sxx") + 2 * dx * F.col("sx") + n * dx * dx).alias("cxx"),
         F.sum(F.col("syy") + 2 * dy * F.col("sy") + n * dy * dy).alias("cyy"),
-        F.sum(F.col("sxx") + n * dx * dx).alias("mx"),
-        F.sum(F.col("syy") + n * dy * dy).alias("my"),
+        (F.max("xhi") > F.min("xlo")).alias("varies_x"),
+        (F.max("yhi") > F.min("ylo")).alias("varies_y"),
     )
     cxx, cyy, cxy = F.col("cxx"), F.col("cyy"), F.col("cxy")
-    # Zero variance, allowing for rounding in the re-centring.
-    varies_x = cxx > F.lit(1e-12) * F.col("mx")
-    varies_y = cyy > F.lit(1e-12) * F.col("my")
+    varies_x, varies_y = F.col("varies_x"), F.col("varies_y")
     enough = F.col("n") >= 2
     r = F.when(enough & varies_x & varies_y, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cxy, F.sqrt(cxx * cyy)))))
     r = F.when(F.col("i") == F.col("j"), F.when(enough & varies_x, F.lit(1.0))).otherwise(r)

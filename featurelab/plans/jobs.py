@@ -15,7 +15,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.io import drop_materialized, materialize, shared_dir, write_replacing_partitions, write_table
+from featurelab.io import (
+    drop_materialized,
+    materialize,
+    read_current_table,
+    shared_dir,
+    swap_table,
+    write_replacing_partitions,
+    write_table,
+)
 from featurelab.operators import encoding as enc
 from featurelab.operators import models as mdl
 from featurelab.operators import profiling as prof
@@ -46,7 +54,12 @@ def tick_ingest_job(spark: SparkSession, feed_path: str, out_dir: str) -> None:
     bad = resolved.filter(F.col("_reason").isNotNull()).select(
         "tick_id", "revision", "symbol", "ts", F.col("_reason").alias("reason"), tick_src.trade_date(F.col("ts")).alias("trade_date")
     )
-    write_replacing_partitions(bad, f"{out_dir}/quarantine", ["trade_date"])
+    # Days without rejects now must lose their old ones, which replacing partitions would keep.
+    old = read_current_table(spark, f"{out_dir}/quarantine")
+    if old is not None:
+        seen = resolved.select(tick_src.trade_date(F.col("ts")).alias("trade_date")).distinct()
+        bad = bad.unionByName(old.join(seen, "trade_date", "left_anti").select(*bad.columns))
+    swap_table(bad, f"{out_dir}/quarantine", ["trade_date"])
 
 
 def tick_labelling_job(spark: SparkSession, feed_path: str, out_dir: str) -> None:
@@ -66,7 +79,8 @@ def loan_ingest_job(spark: SparkSession, train_path: str, test_path: str, out_di
     test = loan_src.read_csv_as_text(spark, test_path)
     missing = loan_src.check_test_columns(train, test)
     if missing:
-        raise ValueError(f"test table lacks train columns: {missing}")
+        # The job goes on: these columns are NULL for the test rows.
+        print(f"test table lacks train columns: {missing}")
     write_table(loan_src.invalid_train(train), f"{out_dir}/quarantine")
     write_table(loan_src.combined(train, test), f"{out_dir}/applications", ["split"])
 
@@ -97,11 +111,7 @@ def article_ingest_job(spark: SparkSession, csv_path: str, out_dir: str) -> None
     """Latest crawl per article, merged with what an earlier run wrote."""
     new = article_src.read_articles_csv(spark, csv_path)
     table = f"{out_dir}/articles"
-    try:
-        old = spark.read.parquet(table)
-        old.schema
-    except Exception:
-        old = None
+    old = read_current_table(spark, table)
     rows = new.select(*article_src.ARTICLE_SCHEMA.fieldNames())
     if old is not None:
         rows = rows.unionByName(
@@ -109,7 +119,7 @@ def article_ingest_job(spark: SparkSession, csv_path: str, out_dir: str) -> None
         )
     shared_dir(spark)
     merged = article_src.article_table(rows).checkpoint(eager=True)
-    write_table(merged, table, ["publication"])
+    swap_table(merged, table, ["publication"])
 
 
 def article_features_job(spark: SparkSession, csv_path: str, out_dir: str) -> None:
@@ -131,6 +141,7 @@ def concrete_regression_job(spark: SparkSession, lines_path: str, out_dir: str)
     marked = concrete_src.with_parsed(lines).checkpoint(eager=True)
     write_table(marked.filter(F.col("_reason").isNotNull()).select("line_id", "file_name", F.col("_reason").alias("reason")), f"{out_dir}/rejects")
     parsed = marked.filter(F.col("_reason").isNull()).select("line_id", *concrete_src.COLUMNS)
+    write_table(parsed, f"{out_dir}/parsed")
     data = concrete_plans.training_rows(parsed)
     model = mdl.fit_ols(data)
     write_table(mdl.coefficients_table(spark, model, concrete_src.FEATURES), f"{out_dir}/ols_fit")

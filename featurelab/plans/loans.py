@@ -26,20 +26,25 @@ def test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "applications_test")
 
 
-def distinct_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train(spark, tables_dir).distinct()
+def distinct_train(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """Train rows without repeats: all columns, or the id and ``cols`` only.
+
+    Rows with the same id are copies, so choosing columns first gives the same rows
+    and keeps the others out of the scan and the shuffle.
+    """
+    rows = train(spark, tables_dir)
+    if cols:
+        rows = rows.select(*[F.col(f"`{c}`") for c in dict.fromkeys([src.ID, *cols])])
+    return rows.distinct()
 
 
 def loan_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tr, te = train(spark, tables_dir), test(spark, tables_dir)
-    missing = src.check_test_columns(tr, te)
-    if missing:
-        raise ValueError(f"test table lacks train columns: {missing}")
-    return src.combined(tr, te)
+    """Both tables as one; a train column that test lacks is NULL there."""
+    return src.combined(train(spark, tables_dir), test(spark, tables_dir))
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.class_counts(distinct_train(spark, tables_dir), src.TARGET)
+    return prof.class_counts(distinct_train(spark, tables_dir, src.TARGET), src.TARGET)
 
 
 def missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def top_missing(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
 
 
 def filter_missing(spark: SparkSession, tables_dir: str, column: str = "BUREAU_SCORE_3") -> DataFrame:
-    d = distinct_train(spark, tables_dir)
+    d = distinct_train(spark, tables_dir, column)
     if column == src.ID:
         return d.filter(F.lit(False)).select(src.ID, F.col(src.ID).cast("string").alias("value"))
     return prof.filter_missing(d, column).select(src.ID, F.col(f"`{column}`").cast("string").alias("value"))
@@ -102,7 +107,7 @@ def unseen_test_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.column_stats(distinct_train(spark, tables_dir), STATS_COLUMNS)
+    return prof.column_stats(distinct_train(spark, tables_dir, *STATS_COLUMNS), STATS_COLUMNS)
 
 
 def numeric_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

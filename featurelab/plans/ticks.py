@@ -191,7 +191,7 @@ def tick_label_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tick_missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.missing_report(feed(spark, tables_dir))
+    return prof.missing_report(feed(spark, tables_dir), text_rule=False)
 
 
 def tick_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ FEATURES = COLUMNS[:-1]
 LABEL = "csMPa"
 
 # Optional sign, digits with optional fraction or a fraction alone, optional exponent.
-FIELD_LITERAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FIELD_LITERAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 FIELD_PADDING = r"[ \t\r]"
 
 

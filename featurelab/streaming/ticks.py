@@ -142,7 +142,9 @@ def label_closed_days(
         log = common.read_log(spark, closed_root)
         if log is None:
             return None
-        row = log.filter(F.col(common.BATCH) < batch_id).agg(F.max("closed_through").alias("t")).first()
+        # Days closed at the end of an earlier run count as well.
+        earlier = (F.col(common.BATCH) < batch_id) | (F.col(common.BATCH) >= common.FINAL_BATCH)
+        row = log.filter(earlier).agg(F.max("closed_through").alias("t")).first()
         return None if row is None else row["t"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -191,10 +193,10 @@ def finish_open_days(spark: SparkSession, work_dir: str, cost: float = tr.DEFAUL
     last = days.agg(F.max("_day").alias("d")).first()["d"]
     if last is None:
         return
-    common.write_batch(label_days(days, cost), f"{work_dir}/labels", common.FINAL_BATCH)
-    common.write_batch(
-        spark.createDataFrame([(int(last),)], "closed_through bigint"), f"{work_dir}/closed", common.FINAL_BATCH
-    )
+    # Each finish has a batch of its own, numbered by the last day it closes.
+    batch = common.FINAL_BATCH + int(last)
+    common.write_batch(label_days(days, cost), f"{work_dir}/labels", batch)
+    common.write_batch(spark.createDataFrame([(int(last),)], "closed_through bigint"), f"{work_dir}/closed", batch)
 
 
 def day_labels(spark: SparkSession, work_dir: str) -> DataFrame:

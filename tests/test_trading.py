@@ -4,7 +4,9 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from featurelab.functions import trading as rules
 from featurelab.operators import ordered
 from featurelab.operators import trading as ops
 from featurelab.plans import ticks as plans
@@ -182,3 +184,15 @@ def test_revisions_and_redeliveries(spark):
     assert ids == [1, 2, 3, 5, 6]
     q = [(r["tick_id"], r["revision"], r["reason"]) for r in src.quarantined_ticks(df).collect()]
     assert q == [(4, 2, "nonpositive_price")]
+
+
+def test_transitions_and_step_rewards_of_all_pairs(spark):
+    """Positions 0 flat, 1 short, 2 long; the price rises by 500 cents and a trade costs 200."""
+    pairs = [(p, a) for p in range(3) for a in range(3)]
+    df = spark.createDataFrame(pairs, "p int, a int").withColumn("q", rules.position_transition(F.col("p"), F.col("a")))
+    rows = df.select("p", "a", "q", rules.step_reward_cents(F.lit(500), F.col("p"), F.col("q"), 200)).collect()
+    assert sorted(map(tuple, rows)) == [
+        (0, 0, 2, 300), (0, 1, 1, -700), (0, 2, 0, 0),
+        (1, 0, 0, 0), (1, 1, 0, 0), (1, 2, 1, -500),
+        (2, 0, 0, 0), (2, 1, 0, 0), (2, 2, 2, 500),
+    ]
