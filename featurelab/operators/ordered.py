@@ -2,158 +2,119 @@
 
 A DataFrame has no row order, so series operators take explicit order
 columns. A window partitioned only by the series key would put a whole series
--- one hot instrument can hold a tenth of a feed -- into one task. Instead each
-series is cut into *blocks*: consecutive time buckets of a fixed width. Rows
-are windowed per (series, block), which spreads a hot series over many tasks,
-and a small per-block table (one row per block) stitches the blocks together:
-
-* ``row_number`` within the block plus the row count of all earlier blocks
-  gives a gapless 0-based position ``z`` in the series;
+-- one hot instrument can hold a tenth of a feed -- into one task. Instead all
+rows are cut, in (series, order), into *blocks* of about equal row counts: a
+range partitioning, written out once with each row's place. A burst of rows
+within one second, or rows that share a timestamp, split like any others. A
+small per-block table (one row per series and block) then stitches the blocks
+together:
+
+* the place within the block plus the row count of all earlier blocks gives a
+  gapless 0-based position ``z`` in the series;
 * ``lead`` within the block, and for a block's last row the first row of the
-  next non-empty block, gives the next row's values.
+  next block, gives the next row's values.
 
-Results do not depend on the block width; it only bounds task size.
+Results do not depend on where the cuts fall; they only bound task size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelab.io import materialize
+
 BLOCK = "_block"
 RN = "_rn"
-BLOCK_ROWS = "_block_rows"
-
-# A block should hold about this many rows of the densest series.
-DEFAULT_ROWS_PER_BLOCK = 500_000
-# Narrowest block: one second.
-MIN_WIDTH_US = 1_000_000
-
+_PLACE = "_place"
 
-def block_of(ts: Column, width_us: int) -> Column:
-    """Time bucket of a timestamp, ``width_us`` microseconds wide."""
-    return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("bigint")
+# A block should hold about this many rows.
+ROWS_PER_BLOCK = 500_000
 
 
-def _fullest_block(df: DataFrame, ts_col: str, series_cols: Sequence[str], width_us: int) -> int:
-    """Rows of the fullest (series, block) at this width (partial aggregate, one result row)."""
-    per_block = df.groupBy(*series_cols, block_of(F.col(ts_col), width_us).alias("_b")).agg(F.count(F.lit(1)).alias("n"))
-    row = per_block.agg(F.max("n").alias("n")).first()
-    return int(row["n"]) if row is not None and row["n"] is not None else 0
-
-
-def choose_block_width_us(
+def cut_into_blocks(
     df: DataFrame,
-    ts_col: str,
-    series_cols: Sequence[str],
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    refinements: int = 4,
-) -> int:
-    """Block width so that no (series, block) holds much more than ``rows_per_block`` rows.
-
-    The first estimate assumes the densest series is evenly spread over its
-    time span (one aggregate over two columns). Bursts break that assumption,
-    so up to ``refinements`` passes count the rows of the fullest block and
-    shrink the width by the overshoot until it holds at most twice the target.
-    Each pass is a partial aggregate over the same two columns. The width never
-    goes below one second; rows sharing one second of one series cannot be
-    split by time.
+    series: Sequence[str],
+    order: Sequence[str],
+    rows_per_block: int = ROWS_PER_BLOCK,
+    rows: int | None = None,
+) -> DataFrame:
+    """``df`` in blocks of consecutive rows of about ``rows_per_block`` rows each.
+
+    ``rows`` is the table's row count where a caller has a cheap upper bound;
+    otherwise the rows are counted. A small table still gets a block per core. The cuts come
+    from Spark's sampled range partitioning over all series and order columns.
+    They differ between runs of a plan, so the result is written to the shared
+    folder, where every later step finds the same blocks.
     """
-    per_series = df.groupBy(*series_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_micros(F.col(ts_col))).alias("lo"),
-        F.max(F.unix_micros(F.col(ts_col))).alias("hi"),
+    if rows is None:
+        rows = df.count()
+    blocks = max(-(-rows // max(rows_per_block, 1)), df.sparkSession.sparkContext.defaultParallelism)
+    keys = [*series, *order]
+    cut = df.repartitionByRange(blocks, *keys).sortWithinPartitions(*keys)
+    return materialize(
+        cut.withColumns({BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}), "ordered-blocks"
     )
-    row = per_series.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if row is None or row["n"] is None:
-        return 86_400_000_000
-    target = max(rows_per_block, 1)
-    span = max(int(row["hi"]) - int(row["lo"]) + 1, 1)
-    blocks = max(int(row["n"]) // target, 1)
-    width = max(span // blocks + 1, MIN_WIDTH_US)
-    for _ in range(refinements):
-        if int(row["n"]) <= 2 * target or width <= MIN_WIDTH_US:
-            break
-        fullest = _fullest_block(df, ts_col, series_cols, width)
-        if fullest <= 2 * target:
-            break
-        width = max(width * target // fullest, MIN_WIDTH_US)
-    return width
-
-
-def with_blocks(df: DataFrame, ts_col: str, width_us: int) -> DataFrame:
-    return df.withColumn(BLOCK, block_of(F.col(ts_col), width_us))
-
-
-def _order_cols(order: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order]
 
 
 def index_series(
-    df: DataFrame,
+    blocks: DataFrame,
     series: Sequence[str],
-    order: Sequence[str],
     lead_cols: Sequence[str] = (),
     lead_prefix: str = "next_",
     z_col: str | None = "z",
 ) -> DataFrame:
     """Add position ``z`` within each series and the next row's ``lead_cols``.
 
-    ``df`` must carry the block column (see ``with_blocks``); the block must be
-    a non-decreasing function of the order. With no ``series`` columns the
-    whole table is one series. The output keeps the block column and the
-    within-block row number so later operators can reuse the partitioning.
+    ``blocks`` comes from ``cut_into_blocks`` with the same ``series``. With no
+    ``series`` columns the whole table is one series. The output keeps the block
+    column and the 1-based row number within (series, block) for later operators.
     """
     keys = [*series, BLOCK]
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    w_all = Window.partitionBy(*keys)
-    rows = df.withColumn(RN, F.row_number().over(w)).withColumn(BLOCK_ROWS, F.count(F.lit(1)).over(w_all))
-    for c in lead_cols:
-        rows = rows.withColumn(f"_in_{c}", F.lead(c).over(w))
-
-    # One row per non-empty block: its row count and its first row's values, as
-    # a partial aggregate over the input (one row per block and task reaches the
-    # shuffle), not a second pass over the windowed rows.
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_first_{c}") for c in lead_cols]))
-    firsts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(BLOCK_ROWS), first.alias("_first")).select(
-        *keys, BLOCK_ROWS, *[F.col(f"_first._first_{c}").alias(f"_first_{c}") for c in lead_cols]
+    rows = blocks
+    if lead_cols:
+        w = Window.partitionBy(*keys).orderBy(_PLACE)
+        rows = rows.withColumns({f"_in_{c}": F.lead(c).over(w) for c in lead_cols})
+
+    # One row per series and block: its row count, first place and first values.
+    firsts = blocks.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(_PLACE).alias("_start"),
+        *[F.min_by(c, _PLACE).alias(f"_first_{c}") for c in lead_cols],
     )
     wb = Window.partitionBy(*series).orderBy(BLOCK) if series else Window.orderBy(BLOCK)
-    blocks = firsts.select(
+    stitches = firsts.select(
         *keys,
-        F.coalesce(
-            F.sum(BLOCK_ROWS).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        "_rows",
+        "_start",
+        F.coalesce(F.sum("_rows").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         *[F.lead(f"_first_{c}").over(wb).alias(f"_nb_{c}") for c in lead_cols],
     )
 
-    out = rows.join(blocks, on=keys, how="inner")
-    last_in_block = F.col(RN) == F.col(BLOCK_ROWS)
-    for c in lead_cols:
-        out = out.withColumn(
-            f"{lead_prefix}{c}", F.when(last_in_block, F.col(f"_nb_{c}")).otherwise(F.col(f"_in_{c}"))
-        )
+    out = rows.join(stitches, on=keys, how="inner").withColumn(RN, F.col(_PLACE) - F.col("_start") + 1)
+    last_in_block = F.col(RN) == F.col("_rows")
+    added = {
+        f"{lead_prefix}{c}": F.when(last_in_block, F.col(f"_nb_{c}")).otherwise(F.col(f"_in_{c}")) for c in lead_cols
+    }
     if z_col:
-        out = out.withColumn(z_col, (F.col("_offset") + F.col(RN) - 1).cast("bigint"))
-    drop = ["_offset", *[f"_in_{c}" for c in lead_cols], *[f"_nb_{c}" for c in lead_cols]]
-    return out.drop(*drop)
+        added[z_col] = (F.col("_offset") + F.col(RN) - 1).cast("bigint")
+    helpers = [f"{kind}_{c}" for c in lead_cols for kind in ("_in", "_nb")]
+    return out.withColumns(added).drop(_PLACE, "_rows", "_start", "_offset", *helpers)
 
 
 def row_index(
     df: DataFrame,
     order: Sequence[str],
-    ts_col: str,
     series: Sequence[str] = (),
-    width_us: int | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    rows: int | None = None,
     z_col: str = "z",
 ) -> DataFrame:
     """Gapless 0-based index ``z`` of every row in ``order`` (per series if given)."""
-    if width_us is None:
-        width_us = choose_block_width_us(df, ts_col, series)
-    out = index_series(with_blocks(df, ts_col, width_us), series, order, z_col=z_col)
-    return out.drop(BLOCK, RN, BLOCK_ROWS)
+    blocks = cut_into_blocks(df, series, order, rows_per_block, rows)
+    return index_series(blocks, series, z_col=z_col).drop(BLOCK, RN)
 
 
 def next_values(
@@ -161,12 +122,10 @@ def next_values(
     series: Sequence[str],
     order: Sequence[str],
     cols: Sequence[str],
-    ts_col: str,
-    width_us: int | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    rows: int | None = None,
     prefix: str = "next_",
 ) -> DataFrame:
     """The following row's ``cols`` within each series (NULL for the last row)."""
-    if width_us is None:
-        width_us = choose_block_width_us(df, ts_col, series)
-    out = index_series(with_blocks(df, ts_col, width_us), series, order, lead_cols=cols, lead_prefix=prefix, z_col=None)
-    return out.drop(BLOCK, RN, BLOCK_ROWS)
+    blocks = cut_into_blocks(df, series, order, rows_per_block, rows)
+    return index_series(blocks, series, lead_cols=cols, lead_prefix=prefix, z_col=None).drop(BLOCK, RN)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from featurelab.functions import trading as tr
 from featurelab.io import materialize
 from featurelab.operators import maxplus as mp
-from featurelab.operators.ordered import BLOCK, RN, choose_block_width_us, index_series, with_blocks
+from featurelab.operators.ordered import BLOCK, RN, ROWS_PER_BLOCK, cut_into_blocks, index_series
 
 SERIES = ["symbol"]
 ORDER = ["DateTimeStamp", "tick_id"]
@@ -37,18 +37,17 @@ REWARD_COLS = [f"reward{k}" for k in range(7)]
 def labelled_rows(
     clean: DataFrame,
     multiplier: int = tr.DEFAULT_MULTIPLIER,
-    width_us: int | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    rows: int | None = None,
     series: Sequence[str] = SERIES,
     order: Sequence[str] = ORDER,
-    ts_col: str = "DateTimeStamp",
 ) -> DataFrame:
     """Clean ticks that have a successor, with ``z``, ``next_tick_id``, ``next_Price`` and ``_d``.
 
-    Keeps the block column, partitioned by (series, block), for the scans.
+    Keeps the block column for the scans; ``rows`` is as in ``cut_into_blocks``.
     """
-    if width_us is None:
-        width_us = choose_block_width_us(clean, ts_col, series)
-    idx = index_series(with_blocks(clean, ts_col, width_us), series, order, lead_cols=["tick_id", "Price"])
+    blocks = cut_into_blocks(clean, series, order, rows_per_block, rows)
+    idx = index_series(blocks, series, lead_cols=["tick_id", "Price"])
     lab = idx.filter(F.col("next_tick_id").isNotNull())
     return lab.withColumn(D, (F.lit(multiplier) * (tr.to_cents(F.col("next_Price")) - tr.to_cents(F.col("Price")))).cast("bigint"))
 
@@ -209,18 +208,14 @@ def bellman_sweeps(
     return local.unionByName(edges)
 
 
-def positional_pairs(clean: DataFrame, symbol_a: str, symbol_b: str, width_us: int | None = None) -> DataFrame:
+def positional_pairs(clean: DataFrame, symbol_a: str, symbol_b: str) -> DataFrame:
     """The z-th tick of ``symbol_a`` next to the z-th tick of ``symbol_b``.
 
     Both series are indexed in one blocked pass, then paired by an equi-join on
     z, so only positions present in both series appear.
     """
-    from featurelab.operators.ordered import index_series as _index
-
     both = clean.filter(F.col("symbol").isin(symbol_a, symbol_b))
-    if width_us is None:
-        width_us = choose_block_width_us(both, "DateTimeStamp", SERIES)
-    idx = _index(with_blocks(both, "DateTimeStamp", width_us), SERIES, ORDER).select("symbol", "z", "tick_id", "Price")
+    idx = index_series(cut_into_blocks(both, SERIES, ORDER), SERIES).select("symbol", "z", "tick_id", "Price")
     a = idx.filter(F.col("symbol") == symbol_a).select("z", F.col("tick_id").alias("tick_id_a"), F.col("Price").alias("Price_a"))
     b = idx.filter(F.col("symbol") == symbol_b).select("z", F.col("tick_id").alias("tick_id_b"), F.col("Price").alias("Price_b"))
     return a.join(b, on="z", how="inner").select("z", "tick_id_a", "tick_id_b", "Price_a", "Price_b")

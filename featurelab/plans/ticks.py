@@ -13,7 +13,7 @@ from featurelab.functions import trading as tr
 from featurelab.io import materialize, read_table, table_path
 from featurelab.operators import profiling as prof
 from featurelab.operators import trading as ops
-from featurelab.operators.ordered import choose_block_width_us, next_values, row_index as index_rows
+from featurelab.operators.ordered import ROWS_PER_BLOCK, next_values, row_index as index_rows
 from featurelab.sources import ticks as src
 
 LABEL_COLUMNS = [
@@ -62,23 +62,15 @@ def depth_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def feed_block_width_us(spark: SparkSession, tables_dir: str, per_symbol: bool) -> int:
-    """Block width for ordered work on clean ticks, estimated from the raw feed.
-
-    The width only bounds how many rows a block holds, so it need not be exact:
-    counting raw rows (copies and invalid ticks included) can only make blocks
-    smaller. The estimate is a two-column partial aggregate over the feed, with
-    no de-duplication shuffle, so the query that follows cleans the feed once.
-    """
-    raw = feed(spark, tables_dir).select(src.normalise_symbol(F.col("symbol")).alias("symbol"), "ts")
-    return choose_block_width_us(raw.filter(F.col("ts").isNotNull()), "ts", ops.SERIES if per_symbol else [])
+def feed_rows(spark: SparkSession, tables_dir: str) -> int:
+    """Rows of the raw feed, from the file footers: an upper bound for its clean ticks."""
+    return feed(spark, tables_dir).count()
 
 
 def next_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next tick's id and price within each symbol's series (NULL for the last)."""
-    width = feed_block_width_us(spark, tables_dir, per_symbol=True)
     c = clean(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
-    out = next_values(c, ops.SERIES, ops.ORDER, ["tick_id", "Price"], ts_col="DateTimeStamp", width_us=width)
+    out = next_values(c, ops.SERIES, ops.ORDER, ["tick_id", "Price"], rows=feed_rows(spark, tables_dir))
     return out.select(
         "tick_id", "symbol", "DateTimeStamp", "Price",
         F.col("next_tick_id"), F.col("next_Price").alias("next_price"),
@@ -87,9 +79,8 @@ def next_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gapless position z of every clean tick in one global (DateTimeStamp, tick_id) order."""
-    width = feed_block_width_us(spark, tables_dir, per_symbol=False)
     c = clean(spark, tables_dir).select("tick_id", "DateTimeStamp")
-    return index_rows(c, ops.ORDER, ts_col="DateTimeStamp", width_us=width).select("tick_id", "z")
+    return index_rows(c, ops.ORDER, rows=feed_rows(spark, tables_dir)).select("tick_id", "z")
 
 
 def top_two_symbols(c: DataFrame) -> tuple[str, str]:
@@ -120,10 +111,10 @@ def positional_join(
     return ops.positional_pairs(c, symbol_a.upper(), symbol_b.upper())
 
 
-def labelled(spark: SparkSession, tables_dir: str, width_us: int | None = None) -> DataFrame:
-    if width_us is None:
-        width_us = feed_block_width_us(spark, tables_dir, per_symbol=True)
-    return ops.labelled_rows(clean(spark, tables_dir), width_us=width_us)
+def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled rows with their price move only, for queries that need no other column."""
+    c = clean(spark, tables_dir).select("tick_id", "symbol", "DateTimeStamp", "Price")
+    return ops.labelled_rows(c, rows=feed_rows(spark, tables_dir))
 
 
 def reward_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +122,8 @@ def reward_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lab.select("tick_id", "symbol", *ops.REWARD_COLS)
 
 
-def q_values_cents(spark: SparkSession, tables_dir: str, width_us: int | None = None) -> DataFrame:
-    lab = labelled(spark, tables_dir, width_us).select("tick_id", "symbol", "z", "_block", "_d")
+def q_values_cents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lab = labelled(spark, tables_dir).select("tick_id", "symbol", "z", "_block", "_d")
     return ops.add_q_values(lab)
 
 
@@ -164,21 +155,25 @@ def series_best_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.best_returns(q)
 
 
-def label_ticks(c: DataFrame, width_us: int | None = None, cost: float = tr.DEFAULT_COST) -> DataFrame:
-    """The labelled training table from clean ticks (columns ``LABEL_COLUMNS``)."""
-    lab = add_depth_features(ops.labelled_rows(c, width_us=width_us))
-    lab = ops.add_rewards(lab, cost)
-    present = set(lab.columns)
-    keep = [col for col in LABEL_COLUMNS if col in present] + ["_block", "_d"]
-    q = ops.add_q_values(lab.select(*keep), cost)
+def label_ticks(
+    c: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, rows: int | None = None, cost: float = tr.DEFAULT_COST
+) -> DataFrame:
+    """The labelled training table from clean ticks (columns ``LABEL_COLUMNS``).
+
+    Only stored columns pass through the Q-value scan; what follows from them is
+    added afterwards.
+    """
+    stored = [col for col in LABEL_COLUMNS if col in c.columns]
+    lab = ops.labelled_rows(c.select(*stored), rows_per_block=rows_per_block, rows=rows)
+    q = ops.add_q_values(lab.select(*stored, "z", "_block", "_d"), cost)
+    q = ops.add_rewards(add_depth_features(q), cost)
     q = q.withColumns({f"q{k}": F.col(f"_q{k}") / 100.0 for k in range(7)})
     q = ops.add_greedy_actions(q, [f"_q{k}" for k in range(7)])
     return q.select(*LABEL_COLUMNS)
 
 
 def tick_labelling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    width = feed_block_width_us(spark, tables_dir, per_symbol=True)
-    return label_ticks(clean(spark, tables_dir), width_us=width)
+    return label_ticks(clean(spark, tables_dir), rows=feed_rows(spark, tables_dir))
 
 
 def tick_label_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +279,7 @@ def bellman_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     the best next-row value of the position it ends in. The Q-values are its fixed
     point, so the result equals q_values."""
     q = q_values_cents(spark, tables_dir).select("tick_id", "symbol", "z", "_d", *[f"_q{k}" for k in range(7)])
-    swept = ops.bellman_step(q)
+    swept = ops.bellman_step(materialize(q, "q-values"))
     return swept.select("tick_id", *[(F.col(f"_n{k}") / 100.0).alias(f"q{k}") for k in range(7)])
 
 
@@ -295,6 +290,7 @@ def next_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     long series over all tasks.
     """
     q = q_values_cents(spark, tables_dir).select("tick_id", "symbol", "z", *[f"_q{k}" for k in range(7)])
+    q = materialize(q, "q-values")
     nxt = q.select(
         "symbol", (F.col("z") - 1).alias("z"), *[(F.col(f"_q{k}") / 100.0).alias(f"next_q{k}") for k in range(7)]
     )

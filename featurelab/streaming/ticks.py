@@ -113,10 +113,9 @@ def label_days(ticks: DataFrame, cost: float = tr.DEFAULT_COST) -> DataFrame:
     )
     clean = src.to_clean_columns(resolved).withColumn("trade_date", src.trade_date(F.col("DateTimeStamp")))
     series = ["symbol", "trade_date"]
-    lab = ops.labelled_rows(clean, series=series)
-    lab = ops.add_rewards(lab, cost)
-    keep = ["tick_id", "symbol", "trade_date", "z", "_block", "_d", *ops.REWARD_COLS]
-    q = ops.add_q_values(lab.select(*keep), cost, series=series)
+    lab = ops.labelled_rows(clean.select("tick_id", *series, "DateTimeStamp", "Price"), series=series)
+    lab = lab.select("tick_id", *series, "z", "_block", "_d")
+    q = ops.add_rewards(ops.add_q_values(lab, cost, series=series), cost)
     q = q.withColumns({f"q{k}": F.col(f"_q{k}") / 100.0 for k in range(7)})
     q = ops.add_greedy_actions(q, [f"_q{k}" for k in range(7)])
     return q.select(*DAY_LABEL_COLUMNS)

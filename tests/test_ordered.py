@@ -1,49 +1,31 @@
-"""Block widths for ordered series work stay bounded when a series bursts."""
+"""Ordered work on series: blocks stay bounded when a series bursts, and results match brute force."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from featurelab.operators import ordered
 
 
-def fullest_block(df, width_us):
-    blocks = df.groupBy("symbol", ordered.block_of(F.col("ts"), width_us).alias("b")).count()
-    return blocks.agg(F.max("count")).first()[0]
-
-
-def series(spark, rows):
-    return spark.createDataFrame(rows, "symbol string, ts timestamp")
-
-
-def test_burst_is_split_into_bounded_blocks(spark):
-    # Made-up feed: 1,000 ticks spread over a day and 5,000 ticks within one minute.
-    start = dt.datetime(2024, 1, 2)
-    even = [("AAA", start + dt.timedelta(seconds=86.4 * i)) for i in range(1000)]
-    burst = [("AAA", start + dt.timedelta(hours=9, milliseconds=12 * i)) for i in range(5000)]
-    quiet = [("BBB", start + dt.timedelta(minutes=i)) for i in range(100)]
-    df = series(spark, even + burst + quiet)
-    width = ordered.choose_block_width_us(df, "ts", ["symbol"], rows_per_block=500)
-    assert fullest_block(df, width) <= 1000
-    # Without refinement the even-spread estimate puts the whole burst in one block.
-    first = ordered.choose_block_width_us(df, "ts", ["symbol"], rows_per_block=500, refinements=0)
-    assert fullest_block(df, first) > 5000
-
-
-def test_even_series_keeps_its_first_estimate(spark):
+def test_burst_within_one_second_is_split_into_bounded_blocks(spark):
+    # Made-up feed: 10,000 ticks spread over a day and 5,000 with one and the same timestamp.
     start = dt.datetime(2024, 1, 2)
-    df = series(spark, [("AAA", start + dt.timedelta(seconds=10 * i)) for i in range(3000)])
-    refined = ordered.choose_block_width_us(df, "ts", ["symbol"], rows_per_block=500)
-    plain = ordered.choose_block_width_us(df, "ts", ["symbol"], rows_per_block=500, refinements=0)
-    assert refined == plain
-    assert fullest_block(df, refined) <= 1000
+    even = [("AAA", start + dt.timedelta(seconds=8 * i), i) for i in range(10_000)]
+    burst = [("AAA", start + dt.timedelta(hours=9), 10_000 + i) for i in range(5000)]
+    df = spark.createDataFrame(even + burst, "symbol string, ts timestamp, tick_id bigint")
+    blocks = ordered.cut_into_blocks(df, ["symbol"], ["ts", "tick_id"], rows_per_block=100)
+    sizes = [r["count"] for r in blocks.groupBy(ordered.BLOCK).count().collect()]
+    assert sum(sizes) == 15_000
+    assert 140 <= len(sizes) <= 150
+    assert max(sizes) <= 200
+    z = ordered.index_series(blocks, ["symbol"]).orderBy("ts", "tick_id").select("z").collect()
+    assert [r["z"] for r in z] == list(range(15_000))
 
 
-def test_width_never_below_one_second(spark):
-    # Made-up feed: every tick in the same second cannot be split by time.
-    ts = dt.datetime(2024, 1, 2, 9, 30)
-    df = series(spark, [("AAA", ts)] * 3000)
-    assert ordered.choose_block_width_us(df, "ts", ["symbol"], rows_per_block=500) >= ordered.MIN_WIDTH_US
+def test_no_rows(spark):
+    df = spark.createDataFrame([], "symbol string, ts timestamp, tick_id bigint")
+    assert ordered.row_index(df, ["ts", "tick_id"]).count() == 0
+    assert ordered.next_values(df, ["symbol"], ["ts", "tick_id"], ["tick_id"]).count() == 0
 
 
 def brute_force(rows):
@@ -60,8 +42,9 @@ def brute_force(rows):
     return out
 
 
-def test_index_and_next_values_match_brute_force_with_ties_gaps_and_nulls(spark):
-    # Made-up series: ties on one timestamp, long gaps (empty blocks), NULL values to carry.
+@pytest.mark.parametrize("rows_per_block", [1, 3, 1000])
+def test_index_and_next_values_match_brute_force_with_ties_gaps_and_nulls(spark, rows_per_block):
+    # Made-up series: ties on one timestamp, long gaps, NULL values to carry.
     start = dt.datetime(2024, 1, 2, 9)
     rows = []
     tid = 0
@@ -72,9 +55,7 @@ def test_index_and_next_values_match_brute_force_with_ties_gaps_and_nulls(spark)
             rows.append((sym, start + dt.timedelta(seconds=sec), tid, value))
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, tick_id bigint, v double")
     want = brute_force(rows)
-    for width in (1_000_000, 7_000_000, 86_400_000_000):
-        got = ordered.index_series(
-            ordered.with_blocks(df, "ts", width), ["symbol"], ["ts", "tick_id"], lead_cols=["tick_id", "v"]
-        ).select("tick_id", "z", "next_tick_id", "next_v")
-        found = {r["tick_id"]: (r["z"], r["next_tick_id"], r["next_v"]) for r in got.collect()}
-        assert found == want, width
+    blocks = ordered.cut_into_blocks(df, ["symbol"], ["ts", "tick_id"], rows_per_block)
+    got = ordered.index_series(blocks, ["symbol"], lead_cols=["tick_id", "v"])
+    found = {r["tick_id"]: (r["z"], r["next_tick_id"], r["next_v"]) for r in got.collect()}
+    assert found == want

@@ -35,10 +35,10 @@ def feed(spark, series):
 GOLDEN = {"ABC": [(0, 50.00), (60, 50.05), (120, 50.02), (180, 50.03), (240, 49.95), (300, 49.96)]}
 
 
-@pytest.mark.parametrize("width_us", [None, 1_000_000, 90_000_000, 10**12])
-def test_golden_labels(spark, width_us):
+@pytest.mark.parametrize("rows_per_block", [1, 2, 4, 10**6])
+def test_golden_labels(spark, rows_per_block):
     clean = src.clean_ticks(feed(spark, GOLDEN))
-    out = plans.label_ticks(clean, width_us=width_us).orderBy("z").collect()
+    out = plans.label_ticks(clean, rows_per_block=rows_per_block).orderBy("z").collect()
     assert [r["z"] for r in out] == [0, 1, 2, 3, 4]
     first = out[0]
     assert [first[f"q{k}"] for k in range(7)] == [77.94, 23.97, 73.97, 73.97, 50.0, 73.97, 103.97]
@@ -76,23 +76,23 @@ def expected_q(series):
     return out
 
 
-@pytest.mark.parametrize("width_us", [1_000_000, 300_000_000, 10**13])
-def test_q_values_do_not_depend_on_blocks(spark, width_us):
+@pytest.mark.parametrize("rows_per_block", [1, 7, 10**6])
+def test_q_values_do_not_depend_on_blocks(spark, rows_per_block):
     rng = np.random.default_rng(11)
     series = random_series(rng)
     clean = src.clean_ticks(feed(spark, series))
-    lab = ops.labelled_rows(clean, width_us=width_us).select("tick_id", "symbol", "z", "_block", "_d")
+    lab = ops.labelled_rows(clean, rows_per_block=rows_per_block).select("tick_id", "symbol", "z", "_block", "_d")
     got = {r["tick_id"]: tuple(r[f"_q{k}"] for k in range(7)) for r in ops.add_q_values(lab).collect()}
     assert got == expected_q(series)
 
 
-@pytest.mark.parametrize("width_us", [1_000_000, 300_000_000])
-def test_sweeps_do_not_depend_on_blocks(spark, width_us):
+@pytest.mark.parametrize("rows_per_block", [1, 7])
+def test_sweeps_do_not_depend_on_blocks(spark, rows_per_block):
     rng = np.random.default_rng(5)
     series = random_series(rng, n_symbols=3, max_len=30)
     clean = src.clean_ticks(feed(spark, series))
-    lab = ops.labelled_rows(clean, width_us=width_us)
-    base = ops.labelled_rows(clean, width_us=10**13)
+    lab = ops.labelled_rows(clean, rows_per_block=rows_per_block)
+    base = ops.labelled_rows(clean, rows_per_block=10**6)
     for h in (1, 3, 7):
         a = {r["tick_id"]: tuple(r[f"_q{k}"] for k in range(7)) for r in ops.bellman_sweeps(lab, h).collect()}
         b = {r["tick_id"]: tuple(r[f"_q{k}"] for k in range(7)) for r in ops.bellman_sweeps(base, h).collect()}
@@ -105,12 +105,12 @@ def test_row_index_and_next_values_with_tiny_blocks(spark):
     rng = np.random.default_rng(2)
     series = random_series(rng, n_symbols=3)
     clean = src.clean_ticks(feed(spark, series))
-    idx = ordered.row_index(clean, ["DateTimeStamp", "tick_id"], "DateTimeStamp", width_us=1_000_000)
+    idx = ordered.row_index(clean, ["DateTimeStamp", "tick_id"], rows_per_block=2)
     rows = idx.select("tick_id", "DateTimeStamp", "z").collect()
     order = sorted(rows, key=lambda r: (r["DateTimeStamp"], r["tick_id"]))
     assert [r["z"] for r in order] == list(range(len(rows)))
     nxt = ordered.next_values(
-        clean, ["symbol"], ["DateTimeStamp", "tick_id"], ["tick_id"], "DateTimeStamp", width_us=1_000_000
+        clean, ["symbol"], ["DateTimeStamp", "tick_id"], ["tick_id"], rows_per_block=2
     ).collect()
     by_symbol = {}
     for r in nxt:
@@ -132,7 +132,7 @@ def test_edge_cases(spark):
     rows.append((999, 1, " flat", T0, T0, None, 1.0, 1.0, 1, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0))
     df = spark.createDataFrame(rows, src.TICK_FEED_SCHEMA)
     clean = src.clean_ticks(df)
-    labels = {r["tick_id"]: r for r in plans.label_ticks(clean, width_us=2_000_000).collect()}
+    labels = {r["tick_id"]: r for r in plans.label_ticks(clean, rows_per_block=2).collect()}
     by_symbol = {}
     for r in labels.values():
         by_symbol.setdefault(r["symbol"], []).append(r)
@@ -156,7 +156,7 @@ def test_policy_earns_best_flat_value(spark):
     rng = np.random.default_rng(9)
     series = random_series(rng, n_symbols=3)
     clean = src.clean_ticks(feed(spark, series))
-    rows = plans.label_ticks(clean, width_us=120_000_000).collect()
+    rows = plans.label_ticks(clean, rows_per_block=5).collect()
     by_symbol = {}
     for r in rows:
         by_symbol.setdefault(r["symbol"], []).append(r)
