@@ -137,35 +137,55 @@ def _dictionaries(toxic: list[str], ordinary: list[str], toxic_bytes: int, ordin
     return join(marked, toxic_bytes), join(frequent, ordinary_bytes)
 
 
+def _gain_counts(model: CompressionModel, text: str, memo: dict[str, int]) -> list[int]:
+    """How many windows of ``text`` have each gain."""
+    counts = [0] * _GAINS
+    for word in _windows(text):
+        if word not in memo:
+            memo[word] = model.gain(word)
+        counts[memo[word]] += 1
+    return counts
+
+
 def fit_compression_model(
-    sample: list[tuple[str, int]], toxic_bytes: int = 4096, ordinary_bytes: int = 16384
+    sample: list[tuple[str, int]], toxic_bytes: int = 4096, ordinary_bytes: int = 16384, few: int = 1000
 ) -> CompressionModel | None:
     """Train both dictionaries on labelled texts and calibrate the gains; None without both classes.
 
-    Half of the sample trains the dictionaries; the other half, which they have
-    not seen, gives the weights and the final threshold.
+    The weights and the final threshold come from texts that the dictionaries have
+    not seen. Usually one half of the sample trains and the other half calibrates.
+    With fewer than ``few`` toxic texts that would waste too many: each quarter is
+    then measured with dictionaries of the other three, and the final ones see all.
     """
     texts = [list(dict.fromkeys(t for t, label in sample if label == value)) for value in (1, 0)]
     if min(map(len, texts)) < 2:
         return None
-    (toxic, toxic_rest), (ordinary, ordinary_rest) = ((t[::2], t[1::2]) for t in texts)
-    model = CompressionModel(*_dictionaries(toxic, ordinary, toxic_bytes, ordinary_bytes), [0.0] * _GAINS)
-    histograms = []
-    memo: dict[str, int] = {}
-    for group in (toxic_rest, ordinary_rest):
-        seen = [0.5] * _GAINS
-        for text in group:
-            for word in _windows(text):
-                if word not in memo:
-                    memo[word] = model.gain(word)
-                seen[memo[word]] += 1
-        histograms.append([n / sum(seen) for n in seen])
-    model.weights = [math.log(a / b) for a, b in zip(*histograms)]
+    scarce = len(texts[0]) < few
+    parts, measured = (4, range(4)) if scarce else (2, [1])
+
+    def trained(toxic: list[str], ordinary: list[str]) -> CompressionModel:
+        return CompressionModel(*_dictionaries(toxic, ordinary, toxic_bytes, ordinary_bytes), [0.0] * _GAINS)
+
+    unseen: list[tuple[list[int], int]] = []
+    for k in measured:
+        model = trained(*([t for i, t in enumerate(group) if i % parts != k] for group in texts))
+        memo: dict[str, int] = {}
+        for label, group in zip((1, 0), texts):
+            unseen += [(_gain_counts(model, t, memo), label) for t in group[k::parts]]
+    if scarce:
+        model = trained(*texts)
+
+    shares = []
+    for value in (1, 0):
+        seen = [0.5 + sum(column) for column in zip(*(counts for counts, label in unseen if label == value))]
+        shares.append([n / sum(seen) for n in seen])
+    model.weights = [math.log(a / b) for a, b in zip(*shares)]
     # A larger gain never counts as weaker evidence than a smaller one.
     for k in range(1, _GAINS):
         model.weights[k] = max(model.weights[k], model.weights[k - 1])
-    points = [(model.evidence(t), y) for y, group in ((1, toxic_rest), (0, ordinary_rest)) for t in group]
-    model.slope, model.offset = _calibrate(points)
+    model.slope, model.offset = _calibrate(
+        [(sum(n * w for n, w in zip(counts, model.weights)), label) for counts, label in unseen]
+    )
     return model
 
 
