@@ -7,6 +7,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,6 +22,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
     return reader.parquet(table_path(tables_dir, name))
 
 
+def table_stamp(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """A value that changes when files of a Parquet table are added, removed or rewritten."""
+    parts = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = read_table(spark, tables_dir, name).select(F.xxhash64(*parts).cast("decimal(38,0)").alias("h")).distinct()
+    return tuple(files.agg(F.count("h"), F.sum("h")).first())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

@@ -149,7 +149,7 @@ def fit_word2vec(
 ) -> Word2VecModel:
     """Skip-gram Word2Vec. More partitions train in parallel (vectors differ, laws hold)."""
     if num_partitions is None:
-        num_partitions = max(1, min(df.sparkSession.sparkContext.defaultParallelism, 64))
+        num_partitions = df.sparkSession.sparkContext.defaultParallelism
     w2v = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.io import read_table
+from featurelab.io import read_table, table_stamp
 from featurelab.operators import text as ops
 from featurelab.sources import articles as src
 
@@ -59,8 +59,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_embedding(spark: SparkSession, tables_dir: str):
-    """Word2Vec on the filtered tokens, fitted once per session and input."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """Word2Vec on the filtered tokens, fitted once per session and state of the table."""
+    key = (spark.sparkContext.applicationId, tables_dir, table_stamp(spark, tables_dir, "articles"))
     if key not in _MODELS:
         _MODELS[key] = ops.fit_word2vec(tokenised(spark, tables_dir).select("filtered"))
     return _MODELS[key]

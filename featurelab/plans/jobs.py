@@ -161,6 +161,8 @@ def digit_classifier_job(spark: SparkSession, train_path: str, test_path: str, o
     )
     data = materialize(digit_plans.training_vectors(train), "digit-training-vectors")
     model = mdl.fit_mlp(data, layers=digit_plans.LAYERS, block_size=digit_plans.BLOCK_SIZE, seed=digit_plans.SEED, max_iter=digit_plans.MAX_ITER)
+    # The scoring stream loads this network, so a restart scores with the same one.
+    model.write().overwrite().save(f"{out_dir}/network")
     scored = digit_plans.score(model, test)
     write_table(scored.select(digit_src.ID, digit_src.LABEL, "prediction"), f"{out_dir}/predictions")
     write_table(mdl.accuracy(spark.read.parquet(f"{out_dir}/predictions")), f"{out_dir}/accuracy")

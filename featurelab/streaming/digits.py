@@ -7,6 +7,7 @@ model and appended per batch, incomplete ones go to the quarantine.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.io import new_work_dir
@@ -16,6 +17,9 @@ from featurelab.streaming import common
 
 
 def score_stream(spark: SparkSession, model, source: str, out_dir: str, checkpoint: str, **kw):
+    """Start scoring with ``model``: a fitted network, or the folder where one was saved."""
+    if isinstance(model, str):
+        model = MultilayerPerceptronClassificationModel.load(model)
     stream = common.file_stream(spark, source, src.DIGIT_SCHEMA, max_files_per_trigger=kw.get("max_files_per_trigger"), file_glob=kw.get("file_glob"))
     fresh = stream.dropDuplicates([src.ID])
 
