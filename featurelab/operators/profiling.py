@@ -277,11 +277,8 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
 # Correlations
 # ---------------------------------------------------------------------------
 
-_MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy", "ax", "ay", "xlo", "xhi", "ylo", "yhi"]
-
-# Largest number of (pair, task) partial rows a correlation report shuffles
-# before its scan is coalesced: about 5 GB of moment sums.
-PAIR_ROW_BUDGET = 64_000_000
+# Pairs whose moments travel in one row of the reduction.
+TILE_PAIRS = 4096
 
 
 def _extend_ranges(low: np.ndarray, high: np.ndarray, x: np.ndarray) -> None:
@@ -300,40 +297,33 @@ def _extend_ranges(low: np.ndarray, high: np.ndarray, x: np.ndarray) -> None:
             high[block] = np.maximum(high[block], values.max(axis=0)[:, None])
 
 
-def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFrame:
-    """Per partition, pairwise-complete moment sums for every pair i <= j.
+def _gram_partials(numbers: DataFrame, k: int, left: np.ndarray, right: np.ndarray) -> DataFrame:
+    """Per partition, the moments of every pair (``left[p]``, ``right[p]``) over its complete rows.
 
     ``numbers`` holds one ``array<double>`` column of ``k`` values per row
     (NULL where a value is missing); one list column travels through Arrow
     instead of ``k`` separate columns.
 
-    Each partition shifts every column by the median of its first batch (``a``)
-    before summing, so sums of squares do not cancel; the shift travels with the
-    sums and the reduction re-centres them exactly. The least and largest value of
-    either column over the pair's complete rows tell constants from small
-    variances. Output rows: (i, j, ``_MOMENTS``), one per pair and partition.
+    Each partition shifts every column by the median of its first batch before
+    summing, so sums of squares do not cancel. Output rows hold ``TILE_PAIRS``
+    pairs each: ``tile`` and the flattened ``moments``, which are count, both means,
+    the centred sums xx, yy and xy, and the least and largest value of x and of y.
+    The ranges tell constants from small variances.
     """
-    iu, ju = np.triu_indices(k)
-    schema = T.StructType(
-        [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType())]
-        + [T.StructField(m, T.DoubleType()) for m in _MOMENTS]
-    )
+
     def partials(batches):
         n = np.zeros((k, k))
         sx = np.zeros((k, k))
         sxx = np.zeros((k, k))
         sxy = np.zeros((k, k))
         low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
-        shift = None
+        shift = np.full(k, np.nan)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.array(pdf[values_col].tolist(), dtype=np.float64).reshape(len(pdf), k)
-            if shift is None:
-                shift = np.full(k, np.nan)
-            unset = np.isnan(shift)
-            if unset.any():
-                some = np.flatnonzero(unset & ~np.isnan(x).all(axis=0))
+            x = np.array(pdf["_v"].tolist(), dtype=np.float64).reshape(len(pdf), k)
+            some = np.flatnonzero(np.isnan(shift) & ~np.isnan(x).all(axis=0))
+            if len(some):
                 shift[some] = np.nanmedian(x[:, some], axis=0)
             _extend_ranges(low, high, x)
             x = x - np.where(np.isnan(shift), 0.0, shift)
@@ -344,29 +334,109 @@ def _gram_partials(numbers: DataFrame, k: int, values_col: str = "_v") -> DataFr
             sx += x0.T @ mf
             sxx += (x0 * x0).T @ mf
             sxy += x0.T @ x0
-        if shift is None:
+        if not n.any():
             return
         a = np.where(np.isnan(shift), 0.0, shift)
-        yield pd.DataFrame(
-            {
-                "i": iu.astype(np.int32),
-                "j": ju.astype(np.int32),
-                "n": n[iu, ju],
-                "sx": sx[iu, ju],
-                "sy": sx.T[iu, ju],
-                "sxx": sxx[iu, ju],
-                "syy": sxx.T[iu, ju],
-                "sxy": sxy[iu, ju],
-                "ax": a[iu],
-                "ay": a[ju],
-                "xlo": low[iu, ju],
-                "xhi": high[iu, ju],
-                "ylo": low.T[iu, ju],
-                "yhi": high.T[iu, ju],
-            }
+        at, swapped = (left, right), (right, left)
+        count = n[at]
+        some = np.maximum(count, 1.0)
+        mx, my = sx[at] / some, sx[swapped] / some
+        moments = np.stack(
+            [
+                count,
+                np.where(count > 0, a[left] + mx, 0.0),
+                np.where(count > 0, a[right] + my, 0.0),
+                sxx[at] - sx[at] * mx,
+                sxx[swapped] - sx[swapped] * my,
+                sxy[at] - sx[at] * my,
+                low[at],
+                high[at],
+                low[swapped],
+                high[swapped],
+            ]
         )
+        for tile, start in enumerate(range(0, len(left), TILE_PAIRS)):
+            yield pd.DataFrame({"tile": [tile], "moments": [moments[:, start : start + TILE_PAIRS].ravel()]})
+
+    return numbers.mapInPandas(partials, "tile int, moments array<double>")
+
+
+def _merge_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Moments of two disjoint sets of rows taken together."""
+    n = a[0] + b[0]
+    share = b[0] / np.maximum(n, 1.0)
+    dx, dy, weight = b[1] - a[1], b[2] - a[2], a[0] * share
+    return np.stack(
+        [
+            n,
+            a[1] + dx * share,
+            a[2] + dy * share,
+            a[3] + b[3] + dx * dx * weight,
+            a[4] + b[4] + dy * dy * weight,
+            a[5] + b[5] + dx * dy * weight,
+            np.minimum(a[6], b[6]),
+            np.maximum(a[7], b[7]),
+            np.minimum(a[8], b[8]),
+            np.maximum(a[9], b[9]),
+        ]
+    )
+
+
+def _merged_tiles(batches) -> dict[int, np.ndarray]:
+    """Moments per tile over all rows of a partition; holds one matrix at most."""
+    merged: dict[int, np.ndarray] = {}
+    for pdf in batches:
+        for tile, flat in zip(pdf["tile"], pdf["moments"]):
+            moments = np.asarray(flat, dtype=np.float64).reshape(10, -1)
+            merged[tile] = _merge_moments(merged[tile], moments) if tile in merged else moments
+    return merged
 
-    return numbers.mapInPandas(partials, schema)
+
+def _merge_partials(batches):
+    for tile, moments in _merged_tiles(batches).items():
+        yield pd.DataFrame({"tile": [tile], "moments": [moments.ravel()]})
+
+
+def _correlations(moments: np.ndarray) -> np.ndarray:
+    """Pearson correlations; NaN with fewer than 2 rows or a constant side."""
+    n, _, _, cxx, cyy, cxy, xlo, xhi, ylo, yhi = moments
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = np.clip(cxy / (np.sqrt(cxx) * np.sqrt(cyy)), -1.0, 1.0)
+    return np.where((n >= 2) & (xhi > xlo) & (yhi > ylo), r, np.nan)
+
+
+def _correlate(
+    df: DataFrame,
+    cols: list[str],
+    numbers: dict[str, Column] | None,
+    left: np.ndarray,
+    right: np.ndarray,
+    mirrored: bool,
+    left_name: str,
+    right_name: str,
+) -> DataFrame:
+    """Correlations of the pairs (``cols[left[p]]``, ``cols[right[p]]``), also swapped if ``mirrored``."""
+    if numbers is None:
+        numbers = _numbers(df, cols, True)
+    parts = _gram_partials(df.select(F.array(*[numbers[c] for c in cols]).alias("_v")), len(cols), left, right)
+    # Two stages, so that no task reads the partial moments of all others.
+    merged = parts.repartition("tile", F.spark_partition_id() % 64).mapInPandas(_merge_partials, parts.schema)
+    names = np.array(cols, dtype=object)
+
+    def finish(batches):
+        for tile, moments in _merged_tiles(batches).items():
+            pairs = slice(tile * TILE_PAIRS, (tile + 1) * TILE_PAIRS)
+            a, b = left[pairs], right[pairs]
+            r = _correlations(moments)
+            r = np.where((a == b) & ~np.isnan(r), 1.0, r)
+            yield pd.DataFrame({left_name: names[a], right_name: names[b], "corr": r})
+            if mirrored and (other := a != b).any():
+                yield pd.DataFrame({left_name: names[b[other]], right_name: names[a[other]], "corr": r[other]})
+
+    schema = T.StructType(
+        [T.StructField(left_name, T.StringType()), T.StructField(right_name, T.StringType()), T.StructField("corr", T.DoubleType())]
+    )
+    return merged.repartition("tile").mapInPandas(finish, schema)
 
 
 def correlation_matrix(
@@ -375,73 +445,18 @@ def correlation_matrix(
     numbers: dict[str, Column] | None = None,
     left_name: str = "feature_1",
     right_name: str = "feature_2",
-    max_partials: int | None = None,
 ) -> DataFrame:
     """Pearson correlation for every ordered pair of ``cols`` (diagonal included).
 
     Each pair uses the rows where both values are numbers. The result is NULL
-    with fewer than 2 such rows or zero variance on either side. One scan
-    produces per-partition moment sums (NumPy matrix products over Arrow
-    batches); the reduction per pair re-centres them on the pair's mean.
-
-    The shuffle carries one row per pair and Gram task, so it must not grow
-    with the number of input splits: with 128 MB splits of a wide table, one
-    pair matrix per split would shuffle more bytes than the table holds. The
-    scan is therefore coalesced (no shuffle; neighbouring splits share a task)
-    to at most ``max_partials`` tasks. By default that is as many tasks as keep
-    the pair rows within ``PAIR_ROW_BUDGET``, but never fewer than the
-    cluster's total cores: a narrow report (few pairs) keeps the parallelism
-    of its input, and a wide one gets one running Gram matrix per core, as a
-    tree reduction would. Coalescing to more tasks than the input has is a
-    no-op.
+    with fewer than 2 such rows or zero variance on either side. One scan with the
+    input's own parallelism produces the moments of all pairs per partition (NumPy
+    matrix products over Arrow batches). They are merged in two stages, in tiles of
+    ``TILE_PAIRS`` pairs per row.
     """
     cols = list(cols)
-    if numbers is None:
-        numbers = _numbers(df, cols, True)
-    nums = df.select(F.array(*[numbers[c] for c in cols]).alias("_v"))
-    if max_partials is None:
-        pairs = len(cols) * (len(cols) + 1) // 2
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        max_partials = max(cores, PAIR_ROW_BUDGET // max(pairs, 1))
-    nums = nums.coalesce(max(int(max_partials), 1))
-    parts = _gram_partials(nums, len(cols))
-    w = Window.partitionBy("i", "j")
-    total = F.sum("n").over(w)
-    mean_x = F.coalesce(F.try_divide(F.sum(F.col("sx") + F.col("n") * F.col("ax")).over(w), total), F.lit(0.0))
-    mean_y = F.coalesce(F.try_divide(F.sum(F.col("sy") + F.col("n") * F.col("ay")).over(w), total), F.lit(0.0))
-    centred = parts.withColumn("_dx", F.col("ax") - mean_x).withColumn("_dy", F.col("ay") - mean_y)
-    n, dx, dy = F.col("n"), F.col("_dx"), F.col("_dy")
-    sums = centred.groupBy("i", "j").agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("sxy") + dx * F.col("sy") + dy * F.col("sx") + n * dx * dy).alias("cxy"),
-        F.sum(F.col("sxx") + 2 * dx * F.col("sx") + n * dx * dx).alias("cxx"),
-        F.sum(F.col("syy") + 2 * dy * F.col("sy") + n * dy * dy).alias("cyy"),
-        (F.max("xhi") > F.min("xlo")).alias("varies_x"),
-        (F.max("yhi") > F.min("ylo")).alias("varies_y"),
-    )
-    cxx, cyy, cxy = F.col("cxx"), F.col("cyy"), F.col("cxy")
-    varies_x, varies_y = F.col("varies_x"), F.col("varies_y")
-    enough = F.col("n") >= 2
-    r = F.when(enough & varies_x & varies_y, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cxy, F.sqrt(cxx * cyy)))))
-    r = F.when(F.col("i") == F.col("j"), F.when(enough & varies_x, F.lit(1.0))).otherwise(r)
-    upper = sums.select("i", "j", r.alias("corr"))
-    both = upper.select(
-        F.explode(
-            F.array_distinct(
-                F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")), F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
-            )
-        ).alias("_p"),
-        "corr",
-    )
-    spark = df.sparkSession
-    lookup = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "idx int, name string")
-    # The lookup has one row per column: a bounded broadcast.
-    out = (
-        both.join(F.broadcast(lookup.withColumnRenamed("idx", "_a").withColumnRenamed("name", left_name)), F.col("_p.a") == F.col("_a"))
-        .join(F.broadcast(lookup.withColumnRenamed("idx", "_b").withColumnRenamed("name", right_name)), F.col("_p.b") == F.col("_b"))
-        .select(left_name, right_name, "corr")
-    )
-    return out
+    left, right = np.triu_indices(len(cols))
+    return _correlate(df, cols, numbers, left, right, True, left_name, right_name)
 
 
 def pairwise_corr_sql(df: DataFrame, cols: Sequence[str], left_name: str = "feature_1", right_name: str = "feature_2") -> DataFrame:
@@ -478,8 +493,9 @@ def cross_correlations(
 ) -> DataFrame:
     """Pearson correlation of every ``left`` column with every ``right`` column."""
     cols = list(dict.fromkeys([*left, *right]))
-    full = correlation_matrix(df, cols, left_name=left_name, right_name=right_name)
-    return full.filter(F.col(left_name).isin(list(left)) & F.col(right_name).isin(list(right)))
+    rows, columns = ([cols.index(c) for c in dict.fromkeys(side)] for side in (left, right))
+    pairs = np.repeat(rows, len(columns)), np.tile(columns, len(rows))
+    return _correlate(df, cols, None, *pairs, False, left_name, right_name)
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:

@@ -100,12 +100,11 @@ def test_correlations_match_sql_aggregates(loans, spark):
 
 
 def test_correlations_do_not_depend_on_the_number_of_gram_tasks(loans, spark):
-    # Many small partitions, then one Gram accumulator per task at three task counts.
-    spread = loans.unionByName(loans.withColumn("APPLICATION_ID", F.col("APPLICATION_ID") + 100)).repartition(12)
+    twice = loans.unionByName(loans.withColumn("APPLICATION_ID", F.col("APPLICATION_ID") + 100))
     cols = ["TARGET", "DAYS_BIRTH", "AMT", "APPLICATION_ID"]
     results = []
     for tasks in (1, 5, 12):
-        rows = prof.correlation_matrix(spread, cols, max_partials=tasks).collect()
+        rows = prof.correlation_matrix(twice.repartition(tasks), cols).collect()
         results.append({(r["feature_1"], r["feature_2"]): r["corr"] for r in rows})
     for other in results[1:]:
         assert other.keys() == results[0].keys()
@@ -113,6 +112,17 @@ def test_correlations_do_not_depend_on_the_number_of_gram_tasks(loans, spark):
             assert (v is None and other[k] is None) or math.isclose(v, other[k], rel_tol=1e-9, abs_tol=1e-12), k
 
 
+def test_correlations_in_several_tiles_and_for_chosen_pairs(loans, monkeypatch):
+    cols = ["TARGET", "DAYS_BIRTH", "AMT", "APPLICATION_ID"]
+    whole = {(r[0], r[1]): r[2] for r in prof.correlation_matrix(loans, cols).collect()}
+    monkeypatch.setattr(prof, "TILE_PAIRS", 3)
+    tiled = {(r[0], r[1]): r[2] for r in prof.correlation_matrix(loans, cols).collect()}
+    chosen = prof.cross_correlations(loans, cols[:2], cols[1:]).collect()
+    assert tiled == pytest.approx(whole, nan_ok=True)
+    assert len(chosen) == 6
+    assert {(r[0], r[1]): r[2] for r in chosen} == pytest.approx({(a, b): whole[a, b] for a in cols[:2] for b in cols[1:]})
+
+
 def test_quantiles_are_data_values(loans):
     rows = prof.approx_quantiles(loans, ["DAYS_BIRTH", "FLAG"], [0.25, 0.5, 0.75]).collect()
     days = sorted(float(r[3]) for r in ROWS)
