@@ -61,6 +61,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _gathered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of one partition side by side, so that not every task writes a file into each.
+
+    Adaptive execution splits a partition that is too large for one task.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def write_replacing_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` so that a rerun replaces exactly the partitions it produces.
 
@@ -69,7 +77,7 @@ def write_replacing_partitions(df: DataFrame, path: str, partition_cols: list[st
     leaves no duplicate rows.
     """
     (
-        df.write.mode("overwrite")
+        _gathered(df, partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
@@ -79,7 +87,7 @@ def write_replacing_partitions(df: DataFrame, path: str, partition_cols: list[st
 
 def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = None, fmt: str = "parquet") -> None:
     """Write ``df`` replacing whatever was at ``path``."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = _gathered(df, partition_cols or []).write.mode("overwrite").format(fmt)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.save(path)

@@ -87,8 +87,9 @@ def loan_ingest_job(spark: SparkSession, train_path: str, test_path: str, out_di
 
 def loan_preparation_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str) -> None:
     """Profiles, encoding, statistics and correlations of the application data."""
-    train = loan_src.read_csv_as_text(spark, train_path).distinct()
-    test = loan_src.read_csv_as_text(spark, test_path).distinct()
+    # Every report reads these copies instead of parsing and de-duplicating the CSV files again.
+    train = materialize(loan_src.read_csv_as_text(spark, train_path).distinct(), "train")
+    test = materialize(loan_src.read_csv_as_text(spark, test_path).distinct(), "test")
     for name, df in (("train", train), ("test", test)):
         prof.top_k(df, [F.col(loan_src.ID).asc()], 20).show(truncate=False)
     write_table(prof.class_counts(train, loan_src.TARGET), f"{out_dir}/class_counts")

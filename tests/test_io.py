@@ -69,3 +69,13 @@ def test_drop_materialized_removes_only_its_own_copies(spark, scratch, monkeypat
     assert not os.path.exists(local)
     assert os.path.exists(kept)
     assert io.drop_materialized(spark) == 0
+
+
+def test_partitioned_writes_gather_each_partition_in_few_files(spark, scratch):
+    rows = spark.range(4000).selectExpr("id", "id % 3 AS part").repartition(16)
+    for write in (io.write_table, io.write_replacing_partitions):
+        path = f"{scratch}/{write.__name__}"
+        write(rows, path, ["part"])
+        table = spark.read.parquet(path)
+        assert table.count() == 4000
+        assert len(table.inputFiles()) == 3
