@@ -5,6 +5,7 @@ keeps an inverted file: for each pivot, the vectors that have it and its place i
 their order. A query adds up, over the lists of its own pivots, how far the places
 differ (the footrule distance, with the length of the list for a pivot that a vector
 lacks). The closest part of each block by that measure is then ranked by true distance.
+Copies of one vector share an entry of the index, so they crowd out no other vector.
 """
 
 from __future__ import annotations
@@ -50,15 +51,23 @@ def _search_block(pivots: np.ndarray, k: int, length: int, share: float, least:
     def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(vectors):
-            ids = vectors["vec_id"].to_numpy()
-            data = np.stack(vectors["vector"].to_numpy())
+            vectors = vectors.sort_values("vec_id")
+            entry = pd.factorize(vectors["vector"].map(lambda v: v.tobytes()))[0]
+            copy = pd.Series(entry).groupby(entry).cumcount().to_numpy()
+            # Copies are equally far, so those with the smallest ids go first; one may be the query.
+            kept = copy <= k
+            ids, entry = vectors["vec_id"].to_numpy()[kept], entry[kept]
+            data = np.stack(vectors["vector"].to_numpy()[kept])
             wanted = np.stack(queries["vector"].to_numpy())
-            index = InvertedFile(nearest_pivots(data, pivots, length), len(pivots))
-            count = min(len(ids), max(least, math.ceil(share * len(ids))))
+            index = InvertedFile(nearest_pivots(data[copy[kept] == 0], pivots, length), len(pivots))
+            count = min(index.rows, max(least, math.ceil(share * len(vectors))))
+            # Entries are numbered by their smallest id, which settles equal footrule distances.
+            numbers = np.arange(index.rows)
             orders = nearest_pivots(wanted, pivots, length)
             for query, vector, order in zip(queries["vec_id"].to_numpy(), wanted, orders):
-                near = np.argpartition(index.footrule(order), count - 1)[:count]
-                near = near[ids[near] != query]
+                close = np.zeros(index.rows, dtype=bool)
+                close[np.argpartition(index.footrule(order) * index.rows + numbers, count - 1)[:count]] = True
+                near = np.flatnonzero(close[entry] & (ids != query))
                 distance = np.sqrt(((data[near] - vector) ** 2).sum(axis=1))
                 best = np.lexsort((ids[near], distance))[:k]
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": distance[best]}))
@@ -87,9 +96,10 @@ def nearest_neighbours(
     take no part, nor do rows without an id; repeated rows count once. Vectors are
     only compared with those of the same length.
 
-    At most ``n_pivots`` vectors per length, the first by hash, serve as pivots; all
-    vectors are indexed. Of each block, ``share`` of the rows and at least ``least``
-    are ranked by true distance, so recall holds as the table grows.
+    At most ``n_pivots`` different vectors per length, the first by hash, serve as
+    pivots; all vectors are indexed. Of each block, as many different vectors as
+    ``share`` of its rows and at least ``least`` are ranked by true distance, so
+    recall holds as the table grows and when many rows are copies of one vector.
     """
     values = F.col("embedding").cast("array<double>")
     valid = (
@@ -107,7 +117,9 @@ def nearest_neighbours(
     results = None
     for size, rows in vectors.groupBy("size").count().orderBy("size").collect():
         same = vectors.where(F.col("size") == size)
-        chosen = same.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).collect()
+        hashed = same.select("vector", F.xxhash64("vector").alias("hash"))
+        first = hashed.select("hash").distinct().orderBy("hash").limit(n_pivots)
+        chosen = hashed.join(F.broadcast(first), "hash").distinct().orderBy("hash", "vector").collect()
         pivots = np.array([r.vector for r in chosen])
         blocks = max(1, math.ceil(rows / block_rows))
         # Queries are cut as well, so a task holds a bounded number of either.

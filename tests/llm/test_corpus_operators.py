@@ -203,6 +203,27 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert pivots.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_beside_many_copies_of_one_vector(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 32))
+    copied = 0.3 * vectors[0]
+    vectors[rng.permutation(3000)[:1000]] = copied
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = {}
+    for r in pivots.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    copies = (vectors == copied).all(axis=1)
+    hits = []
+    for query in range(0, 3000, 20):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        best = [i for i in np.lexsort((np.arange(3000), distance)) if i != query][:10]
+        if copies[query]:
+            assert got[query] == set(best)
+        else:
+            hits.append(len(got[query] & set(best)) / 10)
+    assert np.mean(hits) >= 0.9
+
+
 def test_classifiers_on_held_out_texts(spark):
     rng = random.Random(9)
     rows, labels = [], []
