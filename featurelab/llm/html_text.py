@@ -27,8 +27,9 @@ from featurelab.llm.labelled_pages import labelled_pages
 FRAME, MAIN, OTHER = range(3)
 _PARTS = {"main": MAIN, "other": OTHER}
 
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("head script style template noscript title svg math iframe object canvas audio video select textarea datalist".split())
+_VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
+_UNSEEN = set("head script style template noscript title svg iframe object canvas audio video select textarea datalist".split())
+_IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 _BLOCKS = set(
     "html body address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table tbody td tfoot "
@@ -90,7 +91,14 @@ class _Reader(HTMLParser):
             if tag in fences:
                 return None
 
+    def _end_head(self) -> None:
+        """Close a head without end tag at the first thing that cannot stand in it."""
+        while self._open[-1][0] == "head":
+            self._close(len(self._open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in _BLOCKS:
             self._block += 1
             self._end_open(*_PARAGRAPH)
@@ -125,6 +133,8 @@ class _Reader(HTMLParser):
                 return self._close(depth)
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if self._unseen:
             return
         node = self._open[-1][1]

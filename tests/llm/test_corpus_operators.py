@@ -257,3 +257,11 @@ def test_main_text_of_a_page_with_all_other_parts():
     </article></div><footer>&copy; x</footer>"""
     assert html_text.main_text(page) == "T & U\nFirst para of text.\nSecond link here."
     assert [html_text.main_text(x) for x in (None, "", "<div><", "</p></b>")] == [""] * 4
+
+
+def test_main_text_keeps_formulas_and_pages_without_head_end():
+    article = "<article><h1>T</h1><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    head = "<head><meta charset=utf-8><bgsound src=a><title>Name</title><noscript><img src=a><p>No script</p></noscript><style>p{}</style>"
+    for start in ("", head, "<html>" + head, "<head>" + head, head + "</head><body>", head + "<body>"):
+        assert html_text.main_text(start + article) == "T\nHere x=2 holds."
+    assert [t for _, _, t in html_text.read_page("<head><title>Name</title>\nPlain text").texts] == ["\nPlain text"]
