@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Characters that texts above the usual length may add to each class of a sample.
+_LONG_CHARS = 20_000_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -37,31 +41,57 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(False))
 
 
+def _known_labels(labels: DataFrame, label: str, usable: Column) -> DataFrame:
+    """One label per document; a document with contradicting labels counts as positive."""
+    return (
+        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & usable)
+        .groupBy("doc_id")
+        .agg(F.max(label).cast("int").alias("_label"))
+    )
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: tuple[int, int], max_chars: int
 ) -> list[tuple[str, int]]:
     """Up to ``per_class[0]`` negative and ``per_class[1]`` positive texts, the same for every run.
 
-    ``usable`` is a condition on ``doc_id`` that keeps evaluation rows out. Only
-    texts of at most ``max_chars`` characters are taken, so the sample that
-    reaches the driver has a fixed bound. Ids are picked in the order of their
-    hash from the narrow labels table before any text is read. A document with
-    contradicting labels counts as positive.
+    ``usable`` is a condition on ``doc_id`` that keeps evaluation rows out. Ids are
+    picked in the order of their hash among the labelled documents that have a text,
+    before any text is read. Texts over ``max_chars`` characters fill the places that
+    the others leave, shortest first, up to a fixed number of characters, so the
+    sample that reaches the driver has a fixed bound.
     """
-    known = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & usable)
-        .groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("_label"))
+    lengths = (
+        docs.where(F.col("text").isNotNull())
+        .select("doc_id", F.length("text").alias("_chars"))
+        .join(_known_labels(labels, label, usable), "doc_id")
+        .groupBy("doc_id", "_label")
+        .agg(F.greatest(F.min("_chars"), F.lit(max_chars)).alias("_chars"))
     )
-    texts = docs.where(F.length("text") <= max_chars).select("doc_id", "text")
-    rows: list[tuple[str, int]] = []
-    for value in (0, 1):
-        picked = (
-            known.where(F.col("_label") == value)
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(per_class[value])
-            .select("doc_id")
-        )
-        found = texts.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-        rows += [(r.text, value) for r in found.orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
-    return rows
+    first = [
+        lengths.where(F.col("_label") == value).orderBy("_chars", F.xxhash64("doc_id"), "doc_id").limit(per_class[value])
+        for value in (0, 1)
+    ]
+    picked, room = [], [_LONG_CHARS, _LONG_CHARS]
+    for row in sorted(first[0].unionByName(first[1]).collect(), key=lambda r: r["_chars"]):
+        if row["_chars"] > max_chars:
+            room[row["_label"]] -= row["_chars"]
+        if room[row["_label"]] >= 0:
+            picked.append(row)
+    if not picked:
+        return []
+    chosen = docs.sparkSession.createDataFrame(picked, lengths.schema)
+    found = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .where(F.length("text") <= F.col("_chars"))
+        .groupBy("doc_id", "_label")
+        .agg(F.min("text").alias("text"))
+    )
+    return [(r["text"], r["_label"]) for r in found.orderBy("_label", F.xxhash64("doc_id"), "doc_id").collect()]
+
+
+def warn_without_model(labels: DataFrame, label: str, usable: Column) -> None:
+    """Warn that every document passes although labels of both classes exist."""
+    if _known_labels(labels, label, usable).select("_label").distinct().count() > 1:
+        warnings.warn(f"every document passes: too few texts with a {label} label of either class to fit a model", stacklevel=3)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.common import labelled_sample, limit_arrow_batches
+from featurelab.llm.common import labelled_sample, limit_arrow_batches, warn_without_model
 
 _BITS = 17
 _SPACE = 1 << _BITS
@@ -144,11 +144,13 @@ def score_quality(
     The model is fitted on at most ``per_class`` labelled texts (low, good quality)
     whose ``doc_id`` meets ``usable``; every row is then scored over its whole
     text. NULL and empty texts hold no n-gram and get ``accept_at`` itself.
-    Repeated rows get equal scores; without labels of both classes every score is 1.
+    Repeated rows get equal scores. Without labelled texts of both classes every
+    score is 1, with a warning if the labels exist.
     """
     limit_arrow_batches(docs.sparkSession)
     model = fit_linear_model(labelled_sample(docs, labels, "quality", usable, per_class, max_chars), accept_at)
     if model is None:
+        warn_without_model(labels, "quality", usable)
         return docs.withColumns({"score": F.lit(1.0), "predicted": F.lit(1)})
 
     @F.pandas_udf("double")

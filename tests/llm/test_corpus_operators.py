@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from featurelab.llm import bpe, chat, components, html_text, pivots, quality, simhash, toxicity, url_rules, warc, winnowing
+from featurelab.llm import bpe, chat, common, components, html_text, pivots, quality, simhash, toxicity, url_rules, warc, winnowing
 
 DOCS = "doc_id bigint, text string, lang string"
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -248,6 +248,28 @@ def test_classifiers_on_held_out_texts(spark):
     assert toxicity.score_toxicity(table, known, usable).where("doc_id >= 9000").agg(F.sum("predicted")).first()[0] == 0
 
 
+def test_training_texts_are_found_among_missing_and_long_ones(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(200):
+        words = [f"{rng.choice('bdkl')}{rng.choice('aeiou')}{rng.choice('mnrst')}{rng.choice('aeiou')}" for _ in range(60)]
+        if i % 4 == 0:  # invented insults
+            for place in range(5, 60, 10):
+                words[place] = rng.choice(["grobnix", "schwurzel", "pfluxot"])
+        rows.append((i, " ".join(words), "en"))
+    table = spark.createDataFrame(rows, DOCS)
+    known = spark.createDataFrame([(i, int(i % 4 == 0), int(i % 4 == 0)) for i in range(2000)], "doc_id bigint, quality int, toxic int")
+    everything = F.lit(True)
+    sample = common.labelled_sample(table, known, "toxic", everything, (40, 30), 1000)
+    assert [sum(label == value for _, label in sample) for value in (0, 1)] == [40, 30]
+    # All texts are longer than usual.
+    for score, column in ((toxicity.score_toxicity, "toxic"), (quality.score_quality, "quality")):
+        got = score(table, known, everything, max_chars=50).join(known, "doc_id")
+        assert got.where(F.col("predicted") != F.col(column)).count() == 0
+        with pytest.warns(UserWarning, match="every document passes"):
+            score(table.where("doc_id % 4 > 0"), known, everything)
+
+
 def test_main_text_of_a_page_with_all_other_parts():
     page = """<!DOCTYPE html><head><title>T</title><style>p{}</style></head><body><header class="site-header"><h1>Daily</h1></header>
     <nav><ul><li><a href=/>Home</a></ul></nav><div id="cookie-banner">We use cookies.</div><div class="wrap">
