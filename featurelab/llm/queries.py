@@ -13,6 +13,7 @@ from featurelab.llm.common import held_out
 from featurelab.llm.html_text import extract_main_text
 from featurelab.llm.pivots import nearest_neighbours
 from featurelab.llm.quality import score_quality
+from featurelab.llm.secrets import find_secrets
 from featurelab.llm.simhash import near_duplicates
 from featurelab.llm.toxicity import score_toxicity
 from featurelab.llm.warc import read_warc, with_revisits, write_warc
@@ -110,3 +111,21 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and all spans as kind:start:end."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+    def listed(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_secrets(docs).select(
+        "doc_id",
+        *[count(kind) for kind in ("assign", "access", "hex")],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "model")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
