@@ -1,4 +1,4 @@
-"""Text features over a corpus: tokens, stop words, n-grams, counts and embeddings.
+"""Text features over a corpus: tokens, stop words, n-grams and counts.
 
 Per-document work (tokenising, filtering, n-grams) is a projection. Corpus
 counts explode tokens inside each task and aggregate with map-side combine,
@@ -7,12 +7,10 @@ so a frequent token costs one partial count per task, not one row per use.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import NGram, StopWordsRemover, Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import NGram, StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,48 +129,6 @@ def approx_distinct_terms(df: DataFrame, tokens_col: str = "filtered", rsd: floa
     )
 
 
-# ---------------------------------------------------------------------------
-# Embeddings
-# ---------------------------------------------------------------------------
-
-
-def fit_word2vec(
-    df: DataFrame,
-    tokens_col: str = "filtered",
-    vector_size: int = 3,
-    window: int = 5,
-    min_count: int = 0,
-    max_iter: int = 1,
-    step_size: float = 0.025,
-    seed: int = 42,
-    num_partitions: int | None = None,
-) -> Word2VecModel:
-    """Skip-gram Word2Vec. More partitions train in parallel (vectors differ, laws hold)."""
-    if num_partitions is None:
-        num_partitions = df.sparkSession.sparkContext.defaultParallelism
-    w2v = Word2Vec(
-        vectorSize=vector_size,
-        windowSize=window,
-        minCount=min_count,
-        maxIter=max_iter,
-        stepSize=step_size,
-        seed=seed,
-        numPartitions=num_partitions,
-        inputCol=tokens_col,
-        outputCol="vec",
-    )
-    return w2v.fit(df)
-
-
-def word_vectors(model: Word2VecModel) -> DataFrame:
-    return model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
-
-
-def document_vectors(model: Word2VecModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Mean of the word vectors of each row's tokens (unknown tokens count, add nothing)."""
-    return model.transform(df).select(*keep, vector_to_array("vec").alias("vec"))
-
-
 def vector_correlation(df: DataFrame, vec_col: str = "vec") -> DataFrame:
     """(i, j, corr): Pearson matrix between the dimensions of an array column."""
     mat = Correlation.corr(df.select(array_to_vector(vec_col).alias("_v")), "_v").head()[0].toArray()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.io import read_table, table_stamp
+from featurelab.io import materialize, new_work_dir, read_table, table_stamp, write_table
+from featurelab.operators import embeddings as emb
 from featurelab.operators import text as ops
 from featurelab.sources import articles as src
 
 TOP_TRIGRAMS = 100
-_MODELS: dict = {}
+_VECTORS: dict = {}
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,21 +59,25 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_distinct_terms(tokenised(spark, tables_dir), "filtered")
 
 
-def fitted_embedding(spark: SparkSession, tables_dir: str):
-    """Word2Vec on the filtered tokens, fitted once per session and state of the table."""
+def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of the filtered tokens, trained once per session and state of the table.
+
+    They stay in the shared folder, where later queries of the session find them.
+    """
     key = (spark.sparkContext.applicationId, tables_dir, table_stamp(spark, tables_dir, "articles"))
-    if key not in _MODELS:
-        _MODELS[key] = ops.fit_word2vec(tokenised(spark, tables_dir).select("filtered"))
-    return _MODELS[key]
+    if key not in _VECTORS:
+        path = new_work_dir(spark, "article-word-vectors")
+        write_table(emb.fit_word_vectors(tokenised(spark, tables_dir).select("filtered")), path)
+        _VECTORS[key] = path
+    return spark.read.parquet(_VECTORS[key])
 
 
 def word2vec_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.word_vectors(fitted_embedding(spark, tables_dir))
+    return word_vectors(spark, tables_dir)
 
 
 def document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = fitted_embedding(spark, tables_dir)
-    return ops.document_vectors(model, tokenised(spark, tables_dir), [src.ID])
+    return emb.document_vectors(word_vectors(spark, tables_dir), tokenised(spark, tables_dir), src.ID)
 
 
 def vector_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,5 +85,5 @@ def vector_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def article_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = fitted_embedding(spark, tables_dir)
-    return ops.document_vectors(model, tokenised(spark, tables_dir), [src.ID, "filtered", "ngrams"])
+    tokens = materialize(tokenised(spark, tables_dir).select(src.ID, "filtered", "ngrams"), "article-tokens")
+    return emb.document_vectors(word_vectors(spark, tables_dir), tokens, src.ID, ["filtered", "ngrams"])

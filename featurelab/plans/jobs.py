@@ -24,6 +24,7 @@ from featurelab.io import (
     write_replacing_partitions,
     write_table,
 )
+from featurelab.operators import embeddings as emb
 from featurelab.operators import encoding as enc
 from featurelab.operators import models as mdl
 from featurelab.operators import profiling as prof
@@ -127,9 +128,9 @@ def article_features_job(spark: SparkSession, csv_path: str, out_dir: str) -> No
     articles = article_src.latest_crawls(article_src.read_articles_csv(spark, csv_path))
     shared_dir(spark)
     tokens = text_ops.add_tokens(articles.select(article_src.ID, "content")).checkpoint(eager=True)
-    model = text_ops.fit_word2vec(tokens.select("filtered"))
-    write_table(text_ops.word_vectors(model), f"{out_dir}/word_vectors")
-    features = text_ops.document_vectors(model, tokens, [article_src.ID, "filtered", "ngrams"])
+    write_table(emb.fit_word_vectors(tokens.select("filtered")), f"{out_dir}/word_vectors")
+    words = spark.read.parquet(f"{out_dir}/word_vectors")
+    features = emb.document_vectors(words, tokens, article_src.ID, ["filtered", "ngrams"])
     write_table(features, f"{out_dir}/article_features")
     vectors = spark.read.parquet(f"{out_dir}/article_features")
     write_table(text_ops.vector_correlation(vectors), f"{out_dir}/vector_corr")

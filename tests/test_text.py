@@ -57,17 +57,3 @@ def test_counts_and_vocabulary(spark):
     true = {"b": 2, "c": 3, "d": 1}
     assert {"b", "c"} <= set(freq) <= set(true)
     assert all(abs(freq[t] - true[t]) <= 0.2 * 6 for t in freq)
-
-
-def test_embedding_laws(spark):
-    df = spark.createDataFrame(
-        [(1, "alpha beta gamma alpha"), (2, "beta delta"), (3, ""), (4, " ")], "id long, content string"
-    )
-    tok = ops.add_tokens(df)
-    model = ops.fit_word2vec(tok, num_partitions=1)
-    vectors = {r["token"]: r["vector"] for r in ops.word_vectors(model).collect()}
-    assert set(vectors) == {"alpha", "beta", "gamma", "delta", ""}
-    docs = {r["id"]: r["vec"] for r in ops.document_vectors(model, tok, ["id"]).collect()}
-    expect = [sum(vectors[t][k] for t in ["alpha", "beta", "gamma", "alpha"]) / 4 for k in range(3)]
-    assert all(abs(a - b) < 1e-6 for a, b in zip(docs[1], expect))
-    assert docs[4] == [0.0, 0.0, 0.0]
