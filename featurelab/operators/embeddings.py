@@ -120,14 +120,16 @@ def fit_word_vectors(
         lambda i: F.slice("_all", i * SENTENCE + 1, SENTENCE),
     )
     sentences = df.select(tokens.alias("_all")).where(F.size("_all") > 0).select(F.explode(cut).alias("_tokens"))
-    sentences = materialize(sentences.withColumn("_order", F.xxhash64("_tokens")), "sentences")
+    # Numbered as well, so that sentences that repeat very often go to different portions.
+    order = F.struct(F.xxhash64("_tokens").alias("hash"), F.monotonically_increasing_id().alias("row"))
+    sentences = materialize(sentences.withColumn("_order", order), "sentences")
     total = sentences.agg(F.sum(F.size("_tokens"))).first()[0] or 0
     # Small corpora still use all cores, but portions need enough text to learn from.
     cores = df.sparkSession.sparkContext.defaultParallelism
     portions = max(math.ceil(total / portion_tokens), min(cores, math.ceil(total / 20_000)), 1)
-    # Sentences that repeat very often are spread as well.
-    portion = F.pmod(F.xxhash64("_order", F.monotonically_increasing_id()), F.lit(portions)).alias("_portion")
-    sentences = materialize(sentences.select(portion, "_order", "_tokens"), "sentence-portions")
+    sentences = sentences.select(
+        F.pmod(F.xxhash64("_order"), F.lit(portions)).alias("_portion"), F.col("_order.hash").alias("_order"), "_tokens"
+    )
     used = materialize(sentences.select("_portion", F.explode("_tokens").alias("token")).distinct(), "tokens-in-portions")
     start = _start_vector(vector_size, seed)
     zeros = F.array_repeat(F.lit(0.0), vector_size)

@@ -118,18 +118,70 @@ def incoming_values(block_products: np.ndarray) -> np.ndarray:
     return out
 
 
+def prefix_products(m: np.ndarray) -> np.ndarray:
+    """P[t] = M[0] (x) ... (x) M[t] for every t."""
+    p = m.copy()
+    step = 1
+    while step < len(p):
+        p[step:] = matmul(p[:-step], p[step:])
+        step *= 2
+    return p
+
+
+def span_products(m: np.ndarray, length: int) -> np.ndarray:
+    """M[t] (x) ... (x) M[t + length - 1] for every t, cut at the end of the array.
+
+    Products over 1, 2, 4, ... matrices are built by doubling, and ``length`` is put
+    together from them.
+    """
+    n = len(m)
+    length = min(length, n)
+    out, start, power, size = identity(n), np.arange(n), m, 1
+    while size <= length:
+        if length & size:
+            out = matmul(out, np.concatenate([power, identity()])[np.minimum(start, n)])
+            start = start + size
+        power = matmul(power, np.concatenate([power[size:], identity(size)]))
+        size *= 2
+    return out
+
+
+def _segment_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return matmul(a.reshape(-1, 3, 3), b.reshape(-1, 3, 3)).reshape(a.shape)
+
+
+def window_values(m: np.ndarray, length: int) -> np.ndarray:
+    """Best values after each row t over the ``length`` rows that follow it: M[t+1] (x) ... (x) M[t+length] (x) 0.
+
+    The rows are cut into segments of ``length``: every window is the end of one segment
+    and the beginning of the next, so the work does not grow with ``length`` but for a
+    logarithm.
+    """
+    n = len(m)
+    if length == 0 or n == 0:
+        return np.zeros((n, 3), dtype=np.int64)
+    length = min(length, n)
+    segments = -(-n // length) + 1
+    padded = np.concatenate([m, identity(segments * length - n)]).reshape(segments, length, 3, 3)
+    ends, starts = padded.copy(), padded.copy()
+    step = 1
+    while step < length:
+        ends[:, :-step] = _segment_products(ends[:, :-step], ends[:, step:])
+        starts[:, step:] = _segment_products(starts[:, :-step], starts[:, step:])
+        step *= 2
+    after = np.arange(1, n + 1)
+    last = np.minimum(after + length - 1, segments * length - 1)
+    value = starts.reshape(-1, 3, 3)[last].max(axis=2)
+    # A window that fills one segment is its whole product already.
+    split = after % length != 0
+    value[split] = matvec(ends.reshape(-1, 3, 3)[after[split]], value[split])
+    return value
+
+
 def bellman_sweeps(d: np.ndarray, sweeps: int, cost: int) -> np.ndarray:
     """q after ``sweeps`` backward sweeps from zero over one contiguous run of rows.
 
     Row t's result depends on rows t .. t+sweeps-1 only; rows past the end of
     the array count as the end of the series (value 0).
     """
-    n = len(d)
-    v = np.zeros((n, 3), dtype=np.int64)
-    q = np.zeros((n, 7), dtype=np.int64)
-    for _ in range(sweeps):
-        v_next = np.zeros((n, 3), dtype=np.int64)
-        v_next[: n - 1] = v[1:]
-        q = slot_values(d, v_next, cost)
-        v = position_values(q)
-    return q
+    return slot_values(d, window_values(transition_matrices(d, cost), sweeps - 1), cost)

@@ -25,13 +25,14 @@ from pyspark.sql import types as T
 from featurelab.functions import trading as tr
 from featurelab.io import materialize
 from featurelab.operators import maxplus as mp
-from featurelab.operators.ordered import BLOCK, RN, ROWS_PER_BLOCK, cut_into_blocks, index_series
+from featurelab.operators.ordered import BLOCK, ROWS_PER_BLOCK, cut_into_blocks, index_series
 
 SERIES = ["symbol"]
 ORDER = ["DateTimeStamp", "tick_id"]
 D = "_d"  # price move of a labelled row, in cents x multiplier
 Q_COLS = [f"q{k}" for k in range(7)]
 REWARD_COLS = [f"reward{k}" for k in range(7)]
+SWEEP_BLOCK = 100_000
 
 
 def labelled_rows(
@@ -64,6 +65,18 @@ def _q_schema(df: DataFrame, keep: Sequence[str], q_names: Sequence[str]) -> T.S
     return T.StructType([*fields, *[T.StructField(c, T.LongType()) for c in q_names]])
 
 
+def _block_products(rows: DataFrame, keys: list[str], cost: int) -> DataFrame:
+    """One max-plus matrix (``m0``..``m8``) per (series, block): the product of its rows' matrices."""
+    schema = T.StructType([*[rows.schema[k] for k in keys], *[T.StructField(f"m{i}", T.LongType()) for i in range(9)]])
+
+    def product(pdf: pd.DataFrame) -> pd.DataFrame:
+        moves = pdf.sort_values("z")[D].to_numpy(dtype=np.int64)
+        matrix = mp.reduce_product(mp.transition_matrices(moves, cost)).reshape(9)
+        return pdf.iloc[:1][keys].assign(**{f"m{i}": matrix[i] for i in range(9)})
+
+    return rows.select(*keys, "z", D).groupBy(*keys).applyInPandas(product, schema)
+
+
 def add_q_values(
     lab: DataFrame,
     cost: float = tr.DEFAULT_COST,
@@ -86,17 +99,7 @@ def add_q_values(
     # The labelled rows feed two branches (block products and the final pass).
     lab = materialize(lab.select(*keep), "labelled-ticks")
     key_schema = [lab.schema[k] for k in keys]
-    prod_schema = T.StructType([*key_schema, *[T.StructField(f"m{i}", T.LongType()) for i in range(9)]])
-
-    def block_product(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("z")
-        p = mp.reduce_product(mp.transition_matrices(pdf[D].to_numpy(), c)).reshape(9)
-        out = pdf.iloc[:1][keys].reset_index(drop=True)
-        for i in range(9):
-            out[f"m{i}"] = np.int64(p[i])
-        return out
-
-    products = lab.select(*keys, "z", D).groupBy(*keys).applyInPandas(block_product, prod_schema)
+    products = _block_products(lab, keys, c)
 
     in_schema = T.StructType([*key_schema, *[T.StructField(f"_w{i}", T.LongType()) for i in range(3)]])
 
@@ -140,72 +143,96 @@ def bellman_sweeps(
     sweeps: int = 5,
     cost: float = tr.DEFAULT_COST,
     series: Sequence[str] = SERIES,
+    rows_per_block: int = SWEEP_BLOCK,
 ) -> DataFrame:
     """q (cents, ``_q0``..``_q6``) after ``sweeps`` backward sweeps from zero.
 
-    Row t depends on rows t .. t+sweeps-1 of its series. Rows far from their
-    block's end are finished inside the block; the last ``sweeps - 1`` rows of
-    each block are finished again together with a halo of the next
-    ``sweeps - 1`` rows of the series, found by an equi-join on
-    (series, z // sweeps) against a table with at most two rows per block.
+    Row t depends on rows t .. t+sweeps-1 of its series. Positions cut each series into
+    blocks of exactly ``rows_per_block`` rows. While the horizon is no longer than a
+    block, each block gets the first rows of the next one. A longer horizon ends in a
+    later block: the row there hands back the best value from its block's start, and the
+    whole blocks between are one product of matrices each. No task reads more than two blocks.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
     c = tr.cost_cents(cost)
-    keys = [*series, BLOCK]
-    h = sweeps
-    q_names = [f"_q{k}" for k in range(7)]
-    base = lab.select(*keys, "tick_id", "z", D, RN)
-    base = base.withColumn("_z_end", F.max("z").over(Window.partitionBy(*keys)))
-    # Interior rows, block tails, halo candidates and requests all read these rows.
-    base = materialize(base, "sweep-rows")
-    out_schema = T.StructType(
-        [base.schema["tick_id"], base.schema["z"], *[T.StructField(n, T.LongType()) for n in q_names]]
+    rows = lab.select("tick_id", *series, "z", D, F.floor(F.col("z") / rows_per_block).alias(BLOCK))
+    if sweeps - 1 <= rows_per_block:
+        return _short_sweeps(rows, sweeps, c, series, rows_per_block)
+    return _long_sweeps(materialize(rows, "sweep-rows"), sweeps - 1, c, series, rows_per_block)
+
+
+def _sweep_schema(rows: DataFrame) -> T.StructType:
+    return T.StructType([rows.schema["tick_id"], rows.schema["z"], *[T.StructField(f"_q{k}", T.LongType()) for k in range(7)]])
+
+
+def _with_slots(rows: pd.DataFrame, q: np.ndarray) -> pd.DataFrame:
+    return rows[["tick_id", "z"]].assign(**{f"_q{k}": q[:, k] for k in range(7)})
+
+
+def _short_sweeps(rows: DataFrame, sweeps: int, cost: int, series: Sequence[str], rows_per_block: int) -> DataFrame:
+    """Sweeps over at most one block: its rows and the first ones of the next block."""
+    own = F.struct(F.col(BLOCK).alias("block"), F.lit(True).alias("own"))
+    before = F.struct((F.col(BLOCK) - 1).alias("block"), F.lit(False).alias("own"))
+    lent = (F.col(BLOCK) > 0) & (F.col("z") % rows_per_block < sweeps - 1)
+    placed = rows.select(
+        "tick_id", *series, "z", D, F.inline(F.when(lent, F.array(own, before)).otherwise(F.array(own)))
     )
 
     def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("z").reset_index(drop=True)
-        # Rows belonging to other blocks (halo) only feed the recurrence.
-        q = mp.bellman_sweeps(pdf[D].to_numpy(dtype=np.int64), h, c)
-        own = pdf["_own"].to_numpy(dtype=bool) if "_own" in pdf else np.ones(len(pdf), dtype=bool)
-        out = pdf.loc[own, ["tick_id", "z"]].reset_index(drop=True)
-        for k in range(7):
-            out[q_names[k]] = q[own, k]
-        return out
+        pdf = pdf.sort_values("z", ignore_index=True)
+        q = mp.bellman_sweeps(pdf[D].to_numpy(dtype=np.int64), sweeps, cost)
+        own_rows = pdf["own"].to_numpy(dtype=bool)
+        return _with_slots(pdf[own_rows], q[own_rows])
 
-    def interior(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Rows at least ``h - 1`` rows before their block's end need nothing from outside.
-        return sweep(pdf.assign(_own=(pdf["z"] <= pdf["_z_end"] - (h - 1))))
-
-    local = base.groupBy(*keys).applyInPandas(interior, out_schema)
-    if h == 1:
-        return local
-    # Tail rows of each block plus the halo rows that follow the block.
-    tail = base.filter(F.col("z") > F.col("_z_end") - (h - 1)).select(*keys, "tick_id", "z", D, F.lit(True).alias("_own"))
-    requests = base.filter(F.col(RN) == 1).select(*series, BLOCK, "_z_end")
-    requests = requests.select(
-        *series,
-        F.col(BLOCK).alias("_for_block"),
-        "_z_end",
-        F.explode(
-            F.array_distinct(
-                F.array(
-                    F.floor((F.col("_z_end") + 1) / h).cast("bigint"),
-                    F.floor((F.col("_z_end") + h - 1) / h).cast("bigint"),
-                )
-            )
-        ).alias("_zb"),
-    )
-    candidates = base.filter(F.col(RN) <= h - 1).select(
-        *series, "tick_id", "z", D, F.floor(F.col("z") / h).cast("bigint").alias("_zb")
-    )
-    halo = (
-        candidates.join(requests, on=[*series, "_zb"], how="inner")
-        .filter((F.col("z") > F.col("_z_end")) & (F.col("z") <= F.col("_z_end") + (h - 1)))
-        .select(*series, F.col("_for_block").alias(BLOCK), "tick_id", "z", D, F.lit(False).alias("_own"))
-    )
-    edges = tail.unionByName(halo).groupBy(*keys).applyInPandas(sweep, out_schema)
-    return local.unionByName(edges)
+    return placed.groupBy(*series, "block").applyInPandas(sweep, _sweep_schema(rows))
+
+
+def _long_sweeps(rows: DataFrame, ahead: int, cost: int, series: Sequence[str], rows_per_block: int) -> DataFrame:
+    """Sweeps over more than a block, for rows that each look ``ahead`` rows ahead."""
+    keys = [*series, BLOCK]
+    blocks_ahead, rest = divmod(ahead, rows_per_block)
+    end_names = ["_e0", "_e1", "_e2"]
+    names = [f"_{kind}{i}" for kind, n in (("near", 9), ("far", 9), ("tail", 3)) for i in range(n)]
+    longs = [T.StructField(n, T.LongType()) for n in (*end_names, *names)]
+    key_fields = [rows.schema[k] for k in keys]
+
+    def ends(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Best values from the block's start up to each row, for the row that looks just so far.
+        pdf = pdf.sort_values("z", ignore_index=True)
+        upto = mp.prefix_products(mp.transition_matrices(pdf[D].to_numpy(dtype=np.int64), cost)).max(axis=2)
+        out = pdf[list(series)].assign(z=pdf["z"] - ahead)
+        return out.assign(**{n: upto[:, i] for i, n in enumerate(end_names)})
+
+    def between(pdf: pd.DataFrame) -> pd.DataFrame:
+        # One row per block of a series: products of the whole blocks up to where its windows end.
+        pdf = pdf.sort_values(BLOCK, ignore_index=True)
+        m = pdf[[f"m{i}" for i in range(9)]].to_numpy(dtype=np.int64).reshape(-1, 3, 3)
+        later = np.concatenate([m[1:], mp.identity()])
+        parts = [mp.span_products(later, n).reshape(-1, 9) for n in (blocks_ahead - 1, blocks_ahead)]
+        values = np.concatenate([*parts, mp.incoming_values(m)], axis=1)
+        return pdf[keys].assign(**{n: values[:, i] for i, n in enumerate(names)})
+
+    end_schema = T.StructType([*key_fields[:-1], rows.schema["z"], *longs[:3]])
+    found = rows.groupBy(*keys).applyInPandas(ends, end_schema).where(F.col("z") >= 0)
+    products = _block_products(rows, keys, cost)
+    by_series = products.groupBy(*series) if series else products.groupBy(F.lit(0))
+    jumps = by_series.applyInPandas(between, T.StructType([*key_fields, *longs[3:]]))
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("z", ignore_index=True)
+        moves = pdf[D].to_numpy(dtype=np.int64)
+        values = pdf[names].iloc[0].to_numpy(dtype=np.int64)
+        near, far, tail = values[:9].reshape(3, 3), values[9:18].reshape(3, 3), values[18:]
+        in_far = (pdf["z"].to_numpy() % rows_per_block + rest >= rows_per_block)[:, None, None]
+        handed = mp.matvec(np.where(in_far, far, near), pdf[end_names].to_numpy(dtype=np.int64))
+        handed = np.where(pdf["_ends"].to_numpy(dtype=bool)[:, None], tail, handed)
+        own = np.concatenate([mp.suffix_products(mp.transition_matrices(moves[1:], cost)), mp.identity()])
+        return _with_slots(pdf, mp.slot_values(moves, mp.matvec(own, handed), cost))
+
+    # Windows that reach past the end of the series meet no row there.
+    joined = rows.join(found, [*series, "z"], "left").withColumn("_ends", F.col("_e0").isNull()).na.fill(0, end_names)
+    return joined.join(jumps, keys).groupBy(*keys).applyInPandas(finish, _sweep_schema(rows))
 
 
 def positional_pairs(clean: DataFrame, symbol_a: str, symbol_b: str) -> DataFrame:

@@ -56,3 +56,34 @@ def test_sweeps_reach_the_fixed_point():
     assert np.array_equal(mp.bellman_sweeps(d, 30, COST), serial_q(d))
     one = mp.bellman_sweeps(d, 1, COST)
     assert np.array_equal(one, np.stack([d - COST, -d - COST, 0 * d, 0 * d, -d, 0 * d, d], axis=1))
+
+
+def serial_sweeps(d, sweeps):
+    """One sweep at a time over all rows."""
+    q = np.zeros((len(d), 7), dtype=np.int64)
+    for _ in range(sweeps):
+        ahead = np.concatenate([mp.position_values(q)[1:], np.zeros((1, 3), dtype=np.int64)])
+        q = mp.slot_values(d, ahead, COST)
+    return q
+
+
+def test_sweeps_equal_one_sweep_at_a_time():
+    rng = np.random.default_rng(4)
+    for n in (1, 2, 7, 30):
+        d = rng.integers(-9, 10, size=n) * 1000
+        for sweeps in range(1, 40):
+            assert np.array_equal(mp.bellman_sweeps(d, sweeps, COST), serial_sweeps(d, sweeps))
+
+
+def reachable(m):
+    """Matrices with one value for everything that stands for minus infinity."""
+    return np.where(m < mp.NEG // 2, mp.NEG, m)
+
+
+def test_products_over_spans():
+    m = mp.transition_matrices(np.random.default_rng(5).integers(-9, 10, size=11) * 1000, COST)
+    for length in range(14):
+        want = np.stack([mp.reduce_product(m[t : t + length]) for t in range(len(m))])
+        assert np.array_equal(reachable(mp.span_products(m, length)), reachable(want))
+    want = np.stack([mp.reduce_product(m[: t + 1]) for t in range(len(m))])
+    assert np.array_equal(reachable(mp.prefix_products(m)), reachable(want))

@@ -101,6 +101,21 @@ def test_sweeps_do_not_depend_on_blocks(spark, rows_per_block):
     assert full == expected_q(series)
 
 
+@pytest.mark.parametrize("rows_per_block", [1, 3, 8])
+def test_horizons_longer_than_a_block(spark, rows_per_block):
+    series = random_series(np.random.default_rng(6), n_symbols=3, max_len=40)
+    lab = ops.labelled_rows(src.clean_ticks(feed(spark, series))).persist()
+    longest = max(map(len, series.values()))
+
+    def swept(horizon, block):
+        found = ops.bellman_sweeps(lab, horizon, rows_per_block=block).collect()
+        return {r["tick_id"]: tuple(r[f"_q{k}"] for k in range(7)) for r in found}
+
+    for horizon in (5, 10, 18):
+        assert swept(horizon, rows_per_block) == swept(horizon, 1000)
+    assert swept(longest, rows_per_block) == expected_q(series)
+
+
 def test_row_index_and_next_values_with_tiny_blocks(spark):
     rng = np.random.default_rng(2)
     series = random_series(rng, n_symbols=3)
