@@ -69,13 +69,17 @@ def _gathered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
-def write_replacing_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def write_replacing_partitions(
+    df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", covered: DataFrame | None = None
+) -> None:
     """Write ``df`` so that a rerun replaces exactly the partitions it produces.
 
     Dynamic partition overwrite keeps partitions the new data does not touch,
     and a whole partition is replaced at once, so a rerun after a failure
-    leaves no duplicate rows.
+    leaves no duplicate rows. ``covered`` holds the partition values the run is
+    responsible for: one of them for which ``df`` has no rows becomes empty.
     """
+    before = [] if covered is None else _partition_files(df, path, partition_cols, fmt, covered)
     (
         _gathered(df, partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -83,6 +87,26 @@ def write_replacing_partitions(df: DataFrame, path: str, partition_cols: list[st
         .format(fmt)
         .save(path)
     )
+    files, make = _file_system(df.sparkSession, path)
+    for file in before:
+        # Where ``df`` had rows, the old files are gone.
+        if files.exists(file):
+            nothing = df.drop(*partition_cols).limit(0)
+            nothing.write.mode("overwrite").format(fmt).save(file.getParent().toString())
+
+
+def _partition_files(df: DataFrame, path: str, partition_cols: list[str], fmt: str, covered: DataFrame) -> list:
+    """One file of each partition at ``path`` that ``covered`` names, as Hadoop paths."""
+    spark = df.sparkSession
+    files, make = _file_system(spark, path)
+    if not files.exists(make(path)):
+        return []
+    old = spark.read.schema(df.schema).format(fmt).load(path)
+    named = old.select(*partition_cols, F.col("_metadata.file_path").alias("_file"))
+    found = named.join(covered.select(*partition_cols).distinct(), partition_cols, "left_semi")
+    rows = found.groupBy(*partition_cols).agg(F.min("_file").alias("file")).collect()
+    uri = spark.sparkContext._jvm.java.net.URI
+    return [make(uri(row["file"])) for row in rows]
 
 
 def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = None, fmt: str = "parquet") -> None:
@@ -99,20 +123,22 @@ def _file_system(spark: SparkSession, path: str):
     return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
 
 
-def read_current_table(spark: SparkSession, path: str) -> DataFrame | None:
+def read_current_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table that ``swap_table`` keeps at ``path``; None only if there has never been one.
 
+    A table that may be without rows needs its ``schema``, as it may hold no file.
     A run that stopped between the two renames of a swap left the table under its
     ``-replaced-`` name, where it is found. Any failed read is an error.
     """
     files, make = _file_system(spark, path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
     if files.exists(make(path)):
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     replaced = files.globStatus(make(f"{path}-replaced-*")) or []
     if not len(replaced):
         return None
     latest = max(replaced, key=lambda s: s.getPath().getName())
-    return spark.read.parquet(latest.getPath().toString())
+    return reader.parquet(latest.getPath().toString())
 
 
 def swap_table(df: DataFrame, path: str, partition_cols: list[str]) -> None:

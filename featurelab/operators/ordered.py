@@ -32,6 +32,8 @@ _PLACE = "_place"
 
 # A block should hold about this many rows.
 ROWS_PER_BLOCK = 500_000
+# Blocks' worth of rows that one task sorts.
+BLOCKS_PER_RANGE = 16
 
 
 def cut_into_blocks(
@@ -44,18 +46,34 @@ def cut_into_blocks(
     """``df`` in blocks of consecutive rows of about ``rows_per_block`` rows each.
 
     ``rows`` is the table's row count where a caller has a cheap upper bound;
-    otherwise the rows are counted. A small table still gets a block per core. The cuts come
-    from Spark's sampled range partitioning over all series and order columns.
-    They differ between runs of a plan, so the result is written to the shared
-    folder, where every later step finds the same blocks.
+    otherwise the rows are counted. A small table still gets a block per core.
+
+    Spark's sampled range partitioning over all series and order columns makes the
+    first cut. Its sample has a fixed size, so on very large tables the ranges come out
+    uneven. Each range is therefore cut again by row number into equal pieces of less
+    than twice ``rows_per_block`` rows. Ranges differ between runs of a plan, so the
+    result is written to the shared folder, where every later step finds the same blocks.
     """
     if rows is None:
         rows = df.count()
-    blocks = max(-(-rows // max(rows_per_block, 1)), df.sparkSession.sparkContext.defaultParallelism)
+    wanted = -(-rows // (max(rows_per_block, 1) * BLOCKS_PER_RANGE))
     keys = [*series, *order]
-    cut = df.repartitionByRange(blocks, *keys).sortWithinPartitions(*keys)
-    return materialize(
-        cut.withColumns({BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}), "ordered-blocks"
+    cut = df.repartitionByRange(max(wanted, df.sparkSession.sparkContext.defaultParallelism), *keys)
+    written = materialize(
+        cut.sortWithinPartitions(*keys).withColumn(_PLACE, F.monotonically_increasing_id()), "ordered-blocks"
+    )
+    # A place holds the range in its upper bits and the row number in the lower 33.
+    in_range = F.shiftright(_PLACE, 33)
+    if rows <= rows_per_block:
+        return written.withColumn(BLOCK, F.shiftleft(in_range, 33))
+    sizes = written.groupBy(in_range.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    pieces = sizes.withColumn("_pieces", F.greatest(F.floor(F.col("_n") / rows_per_block), F.lit(1)))
+    number = F.expr(f"({_PLACE} - shiftleft(_range, 33)) * _pieces div _n")
+    return (
+        written.withColumn("_range", in_range)
+        .join(materialize(pieces, "range-sizes"), "_range")
+        .withColumn(BLOCK, F.shiftleft("_range", 33) + number)
+        .drop("_range", "_n", "_pieces")
     )
 
 

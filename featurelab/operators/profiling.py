@@ -9,16 +9,18 @@ so C columns cost one scan rather than C^2 aggregates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelab.functions.columns import as_double, named_values, null_or_nan
-from featurelab.functions.missing import is_missing, is_missing_float, is_missing_text
+from featurelab.functions.missing import is_missing, is_missing_text
 from featurelab.functions.numbers import parse_decimal
 
 
@@ -27,28 +29,36 @@ def add_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Data
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def missing_counts(df: DataFrame, text_rule: bool = True, never_missing: Sequence[str] = ()) -> DataFrame:
-    """One row per column: feature, n_missing, n_rows (one scan)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    names = []
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        if field.name in never_missing:
-            pred = F.lit(False)
-        elif isinstance(field.dataType, T.StringType) and text_rule:
-            pred = F.coalesce(is_missing_text(c), F.lit(True))
-        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            pred = F.coalesce(is_missing_float(c), F.lit(True))
-        else:
-            pred = c.isNull()
-        aggs.append(F.count_if(pred).alias(f"_m{i}"))
-        names.append(field.name)
-    wide = df.agg(*aggs)
-    stacked = wide.select(
+# Flags that one bigint holds.
+_FLAGS_PER_WORD = 60
+
+
+def missing_counts(
+    df: DataFrame, text_rule: bool = True, never_missing: Sequence[str] = (), row_id: str | None = None
+) -> DataFrame:
+    """One row per column: feature, n_missing, n_rows (one scan).
+
+    With ``row_id``, rows that agree in it and in what is missing count once. Each row's
+    flags are packed into the bits of a few numbers first, so that removing repeats
+    shuffles these and the id instead of all columns.
+    """
+    fields = df.schema.fields
+    flags = [missing_flag(field, text_rule, never_missing) for field in fields]
+    if row_id is not None:
+        words = [
+            reduce(Column.bitwiseOR, [F.shiftleft(flag.cast("bigint"), i) for i, flag in enumerate(flags[start : start + _FLAGS_PER_WORD])])
+            for start in range(0, len(flags), _FLAGS_PER_WORD)
+        ]
+        df = df.select(F.col(f"`{row_id}`").alias("_id"), *[word.alias(f"_w{i}") for i, word in enumerate(words)]).distinct()
+        places = [divmod(i, _FLAGS_PER_WORD) for i in range(len(fields))]
+        flags = [F.shiftright(f"_w{word}", bit).bitwiseAND(1) == 1 for word, bit in places]
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(flag).alias(f"_m{i}") for i, flag in enumerate(flags)])
+    return wide.select(
         F.col("_rows"),
-        F.inline(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"_m{i}").alias("n_missing")) for i, n in enumerate(names)])),
+        F.inline(
+            F.array(*[F.struct(F.lit(f.name).alias("feature"), F.col(f"_m{i}").alias("n_missing")) for i, f in enumerate(fields)])
+        ),
     )
-    return stacked
 
 
 def missing_report(
@@ -56,9 +66,13 @@ def missing_report(
     text_rule: bool = True,
     never_missing: Sequence[str] = (),
     tie_on_count: bool = False,
+    row_id: str | None = None,
 ) -> DataFrame:
-    """feature, n_missing, pct_missing = floor(100 n_missing / rows), rank (worst first)."""
-    counts = missing_counts(df, text_rule, never_missing)
+    """feature, n_missing, pct_missing = floor(100 n_missing / rows), rank (worst first).
+
+    ``row_id`` is as in ``missing_counts``.
+    """
+    counts = missing_counts(df, text_rule, never_missing, row_id)
     pct = F.when(F.col("_rows") > 0, F.floor(F.col("n_missing") * 100 / F.col("_rows")).cast("bigint"))
     rep = counts.select("feature", F.col("n_missing").cast("bigint").alias("n_missing"), pct.alias("pct_missing"))
     order = [F.col("pct_missing").desc_nulls_last()]
@@ -146,6 +160,32 @@ def cardinality_report(df: DataFrame) -> DataFrame:
     return add_rank(rep, [F.col("n_unique").desc(), F.col("feature").asc()])
 
 
+def low_cardinality(df: DataFrame, limit: int = 3) -> DataFrame:
+    """feature, n_unique of the columns with fewer than ``limit`` distinct values, NULL counted as one.
+
+    A task stops looking at a column once it has seen ``limit`` values, and sends no
+    more of them, so columns with many values cost next to nothing.
+    """
+    cols = df.columns
+
+    def first_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: list[set] = [set() for _ in cols]
+        for batch in batches:
+            for values, column in zip(seen, batch.columns):
+                if len(values) < limit:
+                    values.update(column.unique()[:limit].to_pylist())
+        found = [(name, value) for name, values in zip(cols, seen) for value in list(values)[:limit]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row[i] for row in found], pa.string()) for i in range(2)], names=["feature", "value"]
+        )
+
+    texts = df.select(*[F.col(f"`{c}`").cast("string").alias(f"_{i}") for i, c in enumerate(cols)])
+    counts = texts.mapInArrow(first_values, "feature string, value string").distinct().groupBy("feature").count()
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    found = every.join(counts, "feature", "left").select("feature", F.coalesce("count", F.lit(0)).alias("n_unique"))
+    return found.where(F.col("n_unique") < limit)
+
+
 def approx_cardinality_report(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """feature, n_unique_approx in one pass (HyperLogLog++ per column).
 
@@ -158,12 +198,14 @@ def approx_cardinality_report(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     cols = df.columns
     pairs = df.select(F.explode(named_values(cols)).alias("_fv")).select("_fv.feature", "_fv.value")
+    # Hashes instead of texts keep the aggregate free of a sort.
+    hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
     per = pairs.groupBy("feature").agg(
         F.approx_count_distinct("value", rsd).alias("_h"),
         F.count("value").alias("_n"),
         F.count(F.lit(1)).alias("_rows"),
-        F.min("value").alias("_lo"),
-        F.max("value").alias("_hi"),
+        F.min(hashed).alias("_lo"),
+        F.max(hashed).alias("_hi"),
     )
     nonnull = (
         F.when(F.col("_n") == 0, F.lit(0))
@@ -279,6 +321,8 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
 
 # Pairs whose moments travel in one row of the reduction.
 TILE_PAIRS = 4096
+# Tasks that send moments. Beyond this number one task reads several input splits.
+MAX_SCANS = 4096
 
 
 def _extend_ranges(low: np.ndarray, high: np.ndarray, x: np.ndarray) -> None:
@@ -298,13 +342,15 @@ def _extend_ranges(low: np.ndarray, high: np.ndarray, x: np.ndarray) -> None:
 
 
 def _gram_partials(numbers: DataFrame, k: int, left: np.ndarray, right: np.ndarray) -> DataFrame:
-    """Per partition, the moments of every pair (``left[p]``, ``right[p]``) over its complete rows.
+    """Per task, the moments of every pair (``left[p]``, ``right[p]``) over its complete rows.
 
     ``numbers`` holds one ``array<double>`` column of ``k`` values per row
     (NULL where a value is missing); one list column travels through Arrow
     instead of ``k`` separate columns.
 
-    Each partition shifts every column by the median of its first batch before
+    A task merges all input splits it reads, and there are ``MAX_SCANS`` at most, so
+    what is shuffled does not grow with the number of splits.
+    Each task shifts every column by the median of its first batch before
     summing, so sums of squares do not cancel. Output rows hold ``TILE_PAIRS``
     pairs each: ``tile`` and the flattened ``moments``, which are count, both means,
     the centred sums xx, yy and xy, and the least and largest value of x and of y.
@@ -358,7 +404,7 @@ def _gram_partials(numbers: DataFrame, k: int, left: np.ndarray, right: np.ndarr
         for tile, start in enumerate(range(0, len(left), TILE_PAIRS)):
             yield pd.DataFrame({"tile": [tile], "moments": [moments[:, start : start + TILE_PAIRS].ravel()]})
 
-    return numbers.mapInPandas(partials, "tile int, moments array<double>")
+    return numbers.coalesce(MAX_SCANS).mapInPandas(partials, "tile int, moments array<double>")
 
 
 def _merge_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -449,8 +495,8 @@ def correlation_matrix(
     """Pearson correlation for every ordered pair of ``cols`` (diagonal included).
 
     Each pair uses the rows where both values are numbers. The result is NULL
-    with fewer than 2 such rows or zero variance on either side. One scan with the
-    input's own parallelism produces the moments of all pairs per partition (NumPy
+    with fewer than 2 such rows or zero variance on either side. One scan
+    produces the moments of all pairs per task (NumPy
     matrix products over Arrow batches). They are merged in two stages, in tiles of
     ``TILE_PAIRS`` pairs per row.
     """
@@ -535,6 +581,7 @@ __all__ = [
     "cross_correlations",
     "filter_missing",
     "grouped_column_stats",
+    "low_cardinality",
     "missing_report",
     "numeric_column_stats",
     "pairwise_corr_sql",

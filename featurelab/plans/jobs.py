@@ -51,14 +51,15 @@ def tick_ingest_job(spark: SparkSession, feed_path: str, out_dir: str) -> None:
     resolved = _resolved_feed(spark, feed_path)
     clean = tick_src.to_clean_columns(resolved.filter(F.col("_reason").isNull()))
     clean = clean.withColumn("trade_date", tick_src.trade_date(F.col("DateTimeStamp")))
-    write_replacing_partitions(clean, f"{out_dir}/ticks", ["trade_date"])
+    seen = resolved.select(tick_src.trade_date(F.col("ts")).alias("trade_date")).distinct()
+    # A correction may leave a day without a valid tick.
+    write_replacing_partitions(clean, f"{out_dir}/ticks", ["trade_date"], covered=seen)
     bad = resolved.filter(F.col("_reason").isNotNull()).select(
         "tick_id", "revision", "symbol", "ts", F.col("_reason").alias("reason"), tick_src.trade_date(F.col("ts")).alias("trade_date")
     )
     # Days without rejects now must lose their old ones, which replacing partitions would keep.
-    old = read_current_table(spark, f"{out_dir}/quarantine")
+    old = read_current_table(spark, f"{out_dir}/quarantine", bad.schema)
     if old is not None:
-        seen = resolved.select(tick_src.trade_date(F.col("ts")).alias("trade_date")).distinct()
         bad = bad.unionByName(old.join(seen, "trade_date", "left_anti").select(*bad.columns))
     swap_table(bad, f"{out_dir}/quarantine", ["trade_date"])
 
@@ -68,7 +69,7 @@ def tick_labelling_job(spark: SparkSession, feed_path: str, out_dir: str) -> Non
     resolved = _resolved_feed(spark, feed_path)
     clean = tick_src.to_clean_columns(resolved.filter(F.col("_reason").isNull()))
     labels = tick_plans.label_ticks(clean)
-    write_replacing_partitions(labels, f"{out_dir}/labels", ["symbol"])
+    write_replacing_partitions(labels, f"{out_dir}/labels", ["symbol"], covered=resolved.select("symbol"))
     bad = resolved.filter(F.col("_reason").isNotNull()).select(
         "tick_id", "revision", "symbol", "ts", F.col("_reason").alias("reason")
     )

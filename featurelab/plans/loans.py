@@ -48,7 +48,7 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.missing_report(distinct_train(spark, tables_dir), never_missing=[src.ID])
+    return prof.missing_report(train(spark, tables_dir), never_missing=[src.ID], row_id=src.ID)
 
 
 def top_missing(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -66,12 +66,8 @@ def cardinality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.cardinality_report(train(spark, tables_dir))
 
 
-def low_cardinality(report: DataFrame, limit: int = 3) -> DataFrame:
-    return report.filter(F.col("n_unique") < limit).select("feature", "n_unique")
-
-
 def low_cardinality_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return low_cardinality(cardinality_report(spark, tables_dir))
+    return prof.low_cardinality(train(spark, tables_dir))
 
 
 def encoded_columns(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -91,8 +87,9 @@ def encode_splits(tr: DataFrame, te: DataFrame, cols: list[str]) -> DataFrame:
 
 def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = encoded_columns(spark, tables_dir)
-    tr = distinct_train(spark, tables_dir)
-    te = test(spark, tables_dir).distinct()
+    tr = distinct_train(spark, tables_dir, *cols)
+    te = test(spark, tables_dir)
+    te = te.select(src.ID, *[F.col(f"`{c}`") for c in cols if c in te.columns and c != src.ID]).distinct()
     return encode_splits(tr, te, cols).select("split", src.ID, "feature", "value", "code")
 
 
@@ -132,7 +129,7 @@ def approx_cardinality_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    return prof.approx_quantiles(distinct_train(spark, tables_dir), QUANTILE_COLUMNS, QUARTILES, accuracy)
+    return prof.approx_quantiles(distinct_train(spark, tables_dir, *QUANTILE_COLUMNS), QUANTILE_COLUMNS, QUARTILES, accuracy)
 
 
 def loan_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,13 +9,15 @@ a redelivery changes nothing, whatever the delay.
 ``label_closed_days`` labels each (symbol, trading day) once the day is
 closed: once a tick stamped at least ``close_after`` past the day's end has
 arrived (in arrival order), or the stream ends. Ticks for a day that is
-already closed are ignored.
+already closed are ignored. Ticks without a timestamp belong to no day and are
+set aside (``undated_ticks``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurelab.functions import trading as tr
 from featurelab.io import new_work_dir
@@ -57,9 +59,7 @@ def ingest_ticks(
     stream = common.file_stream(spark, source, src.TICK_FEED_SCHEMA, max_files_per_trigger=max_files_per_trigger, file_glob=file_glob)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        resolved = _resolved_batch(batch)
-        common.write_batch(resolved, f"{table_dir}/log", batch_id)
-        common.write_batch(resolved.filter(F.col("_reason").isNotNull()), f"{table_dir}/quarantine_log", batch_id)
+        common.write_batch(_resolved_batch(batch), f"{table_dir}/log", batch_id)
 
     return common.start(stream, per_batch, checkpoint, available_now=available_now)
 
@@ -99,6 +99,10 @@ def tick_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 _DAY_US = 86_400_000_000
+# The staged ticks of open days; the type of a partition column would be guessed otherwise.
+_STAGED_SCHEMA = T.StructType(
+    [*src.TICK_FEED_SCHEMA.fields, T.StructField(common.BATCH, T.LongType()), T.StructField("_day", T.LongType())]
+)
 
 
 def _day_number(ts) -> F.Column:
@@ -155,7 +159,7 @@ def label_closed_days(
         # Arrival time at which each day number is first closed within this batch (one row per day).
         closers = marked.groupBy("_closes_through").agg(F.min("received_at").alias("_at")).collect()
         close_at = {r["_closes_through"]: r["_at"] for r in closers if r["_closes_through"] is not None}
-        days_in_batch = [r["_day"] for r in marked.select("_day").distinct().collect()]
+        days_in_batch = [r["_day"] for r in marked.select("_day").dropna().distinct().collect()]
         limits = []
         for d in days_in_batch:
             candidates = [at for t, at in close_at.items() if t >= d]
@@ -165,14 +169,15 @@ def label_closed_days(
             F.col("_limit").isNull() | (F.col("received_at") <= F.col("_limit"))
         )
         if prev is not None:
-            kept = kept.filter(F.col("_day") > F.lit(prev))
-        common.write_batch(kept.drop("_limit", "_closes_through"), staged_root, batch_id)
+            kept = kept.filter(F.col("_day").isNull() | (F.col("_day") > F.lit(prev)))
+        # Partitioned, so that closing a day reads that day only.
+        common.write_batch(kept.drop("_limit", "_closes_through"), staged_root, batch_id, "_day")
 
         batch_through = max((t for t in close_at), default=None)
         through = prev if batch_through is None else (batch_through if prev is None else max(prev, batch_through))
         if through is None or (prev is not None and through <= prev):
             return
-        staged = common.read_log(spark, staged_root)
+        staged = common.read_log(spark, staged_root, _STAGED_SCHEMA)
         lo = F.lit(prev) if prev is not None else F.lit(-(1 << 62))
         days = staged.filter((F.col(common.BATCH) <= batch_id) & (F.col("_day") > lo) & (F.col("_day") <= F.lit(through)))
         common.write_batch(label_days(days, cost), labels_root, batch_id)
@@ -183,12 +188,13 @@ def label_closed_days(
 
 def finish_open_days(spark: SparkSession, work_dir: str, cost: float = tr.DEFAULT_COST) -> None:
     """At the end of the stream, label every staged day not closed yet."""
-    staged = common.read_log(spark, f"{work_dir}/staged")
+    staged = common.read_log(spark, f"{work_dir}/staged", _STAGED_SCHEMA)
     if staged is None:
         return
     closed = common.read_log(spark, f"{work_dir}/closed")
     prev = None if closed is None else closed.agg(F.max("closed_through").alias("t")).first()["t"]
-    days = staged if prev is None else staged.filter(F.col("_day") > F.lit(prev))
+    dated = staged.filter(F.col("_day").isNotNull())
+    days = dated if prev is None else dated.filter(F.col("_day") > F.lit(prev))
     last = days.agg(F.max("_day").alias("d")).first()["d"]
     if last is None:
         return
@@ -198,6 +204,16 @@ def finish_open_days(spark: SparkSession, work_dir: str, cost: float = tr.DEFAUL
     common.write_batch(spark.createDataFrame([(int(last),)], "closed_through bigint"), f"{work_dir}/closed", batch)
 
 
+def undated_ticks(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Ticks without a timestamp, which no day can hold: the quarantine of the day stream."""
+    staged = common.read_log(spark, f"{work_dir}/staged", _STAGED_SCHEMA)
+    if staged is None:
+        staged = spark.createDataFrame([], _STAGED_SCHEMA)
+    return staged.filter(F.col("_day").isNull()).select(
+        "tick_id", "revision", "symbol", "ts", F.lit("null_timestamp").alias("reason")
+    )
+
+
 def day_labels(spark: SparkSession, work_dir: str) -> DataFrame:
     log = common.read_log(spark, f"{work_dir}/labels")
     return log.select(*DAY_LABEL_COLUMNS)

@@ -1,11 +1,13 @@
 """End-to-end jobs on files made from the smallest tables; reruns leave no duplicates."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from featurelab.plans import jobs
 from featurelab.plans import ticks as tick_plans
+from featurelab.sources import ticks as tick_src
 
 
 def test_tick_jobs_rerun_cleanly(spark, data_root, scratch):
@@ -23,6 +25,35 @@ def test_tick_jobs_rerun_cleanly(spark, data_root, scratch):
     assert labels.count() == tick_plans.tick_labelling(spark, f"{data_root}/sf0.001").count()
 
 
+def _ticks(*rows):
+    """Feed rows from (tick_id, revision, day, price), all of one made-up symbol."""
+    made = []
+    for tick_id, revision, day, price in rows:
+        ts = None if day is None else dt.datetime(2026, 3, day, 10, 0, tick_id)
+        made.append((tick_id, revision, "ABC", ts, dt.datetime(2026, 3, day or 1, 11), price, *[1.0] * 2, 1, *[1.0] * 9))
+    return made
+
+
+def test_days_and_rejects_follow_later_runs(spark, scratch):
+    out = os.path.join(scratch, "out")
+
+    def ingest(number, *rows):
+        feed = os.path.join(scratch, f"feed{number}")
+        spark.createDataFrame(_ticks(*rows), tick_src.TICK_FEED_SCHEMA).write.parquet(feed)
+        jobs.tick_ingest_job(spark, feed, out)
+        jobs.tick_labelling_job(spark, feed, out)
+        clean = {r["tick_id"] for r in spark.read.parquet(f"{out}/ticks").collect()}
+        quarantine = spark.read.schema("tick_id long, trade_date date").parquet(f"{out}/quarantine")
+        return clean, {r["tick_id"] for r in quarantine.collect()}, spark.read.parquet(f"{out}/labels").count()
+
+    # A run without rejects, and one more after it.
+    assert ingest(1, (1, 1, 2, 5.0), (2, 1, 3, 5.0), (3, 1, 3, 6.0)) == ({1, 2, 3}, set(), 2)
+    assert ingest(2, (1, 1, 2, 5.0)) == ({1, 2, 3}, set(), 0)
+    # The correction takes the day's only valid tick away.
+    assert ingest(3, (1, 1, 2, 5.0), (1, 2, 2, 0.0)) == ({2, 3}, {1}, 0)
+    assert ingest(4, (1, 3, 2, 5.0)) == ({1, 2, 3}, set(), 0)
+
+
 def test_loan_jobs_from_csv(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     train_csv, test_csv = os.path.join(scratch, "train"), os.path.join(scratch, "test")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurelab.operators import ordered
 
@@ -22,6 +23,22 @@ def test_burst_within_one_second_is_split_into_bounded_blocks(spark):
     assert [r["z"] for r in z] == list(range(15_000))
 
 
+def test_blocks_stay_even_when_the_range_sample_is_small(spark):
+    # One sampled row per input partition: ranges differ a lot in size.
+    name = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(name)
+    df = spark.range(20_000).select(F.lit("AAA").alias("symbol"), (F.col("id") * F.col("id")).alias("ts"), "id")
+    spark.conf.set(name, "1")
+    try:
+        blocks = ordered.cut_into_blocks(df, ["symbol"], ["ts", "id"], rows_per_block=100)
+    finally:
+        spark.conf.set(name, before)
+    sizes = [r["count"] for r in blocks.groupBy(ordered.BLOCK).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 200
+    z = ordered.index_series(blocks, ["symbol"]).orderBy("id").select("z").collect()
+    assert [r["z"] for r in z] == list(range(20_000))
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "symbol string, ts timestamp, tick_id bigint")
     assert ordered.row_index(df, ["ts", "tick_id"]).count() == 0

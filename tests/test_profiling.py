@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +132,37 @@ def test_quantiles_are_data_values(loans):
             assert r["value"] is None
         else:
             assert r["value"] in days
+
+
+def test_columns_with_few_values(spark):
+    rows = [(i, "a" if i % 2 else "b", None, "x" if i else None, str(i % 3), None if i % 5 else "z") for i in range(60)]
+    df = spark.createDataFrame(rows, "id bigint, two string, none string, one string, three string, `with.dot` string")
+    found = {r["feature"]: r["n_unique"] for r in prof.low_cardinality(df.repartition(7)).collect()}
+    assert found == {"two": 2, "none": 1, "one": 2, "with.dot": 2}
+    exact = {r["feature"]: r["n_unique"] for r in prof.cardinality_report(df).collect()}
+    for limit in (1, 2, 3, 4, 61):
+        found = {r["feature"]: r["n_unique"] for r in prof.low_cardinality(df, limit).collect()}
+        assert found == {f: n for f, n in exact.items() if n < limit}
+    assert {r["n_unique"] for r in prof.low_cardinality(df.limit(0)).collect()} == {0}
+
+
+def test_missing_report_drops_repeats_without_shuffling_the_columns(spark):
+    names = [f"c{i}" for i in range(130)]
+    rows = [(i, *[None if (i * k) % 7 == 3 else "NaN" if k == i else "text" for k in range(130)]) for i in range(20)]
+    df = spark.createDataFrame(rows + rows[:9], "id bigint, " + ", ".join(f"{n} string" for n in names))
+    want = prof.missing_report(df.distinct(), never_missing=["id"]).collect()
+    found = prof.missing_report(df, never_missing=["id"], row_id="id")
+    assert found.collect() == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("c5#" in line for line in shuffled)
+
+
+def test_moments_do_not_grow_with_the_number_of_splits(spark, monkeypatch):
+    df = spark.range(200).selectExpr("cast(id as double) a", "cast(id * id % 17 as double) b").repartition(20)
+    want = {(r[0], r[1]): r[2] for r in prof.correlation_matrix(df, ["a", "b"]).collect()}
+    monkeypatch.setattr(prof, "MAX_SCANS", 3)
+    parts = prof._gram_partials(df.selectExpr("array(a, b) _v"), 2, np.array([0]), np.array([1]))
+    assert parts.count() == 3
+    found = {(r[0], r[1]): r[2] for r in prof.correlation_matrix(df, ["a", "b"]).collect()}
+    assert found == pytest.approx(want)
