@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -28,7 +28,7 @@ FRAME, MAIN, OTHER = range(3)
 _PARTS = {"main": MAIN, "other": OTHER}
 
 _VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("head script style template noscript title svg iframe object canvas audio video select textarea datalist".split())
+_UNSEEN = set("head script style template noscript title iframe object canvas audio video select textarea datalist".split())
 _IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 _BLOCKS = set(
     "html body address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
@@ -52,7 +52,6 @@ class Element:
     tag: str
     parent: int
     words: frozenset[str] = frozenset()
-    hidden: bool = False
     part: int | None = None
     text: int = 0
     linked: int = 0
@@ -72,24 +71,27 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = Page([Element("page", -1)])
         self._open: list[tuple[str, int]] = [("page", 0)]
+        # Places in ``_open`` by tag, so that no search walks through all open elements.
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._block = 0
         self._unseen = 0
         self._links = 0
 
     def _close(self, depth: int) -> None:
         for tag, _ in self._open[depth:]:
+            self._places[tag].pop()
             self._unseen -= tag in _UNSEEN
             self._links -= tag == "a"
             self._block += tag in _BLOCKS
         del self._open[depth:]
 
+    def _innermost(self, kinds: set[str]) -> int:
+        return max((self._places[tag][-1] for tag in kinds if self._places[tag]), default=0)
+
     def _end_open(self, kinds: set[str], fences: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth][0]
-            if tag in kinds:
-                return self._close(depth)
-            if tag in fences:
-                return None
+        depth = self._innermost(kinds)
+        if depth > self._innermost(fences):
+            self._close(depth)
 
     def _end_head(self) -> None:
         """Close a head without end tag at the first thing that cannot stand in it."""
@@ -113,12 +115,13 @@ class _Reader(HTMLParser):
         node = self._open[-1][1]
         given = dict(attrs)
         names = " ".join(filter(None, (given.get(k) for k in ("class", "id", "role"))))
-        if tag in _BLOCKS or tag == "button" or names or "hidden" in given or "style" in given:
-            words = frozenset(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
-            hidden = "hidden" in given or given.get("aria-hidden") == "true"
-            hidden = hidden or bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style") or ""))
-            self.page.elements.append(Element(tag, node, words, hidden, _PARTS.get(given.get("data-part"))))
+        if tag in _BLOCKS or tag == "button" or names:
+            words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+            # Whole names tell "related-work" from "related".
+            words |= {f"={name}" for name in names.lower().split()}
+            self.page.elements.append(Element(tag, node, frozenset(words), _PARTS.get(given.get("data-part"))))
             node = len(self.page.elements) - 1
+        self._places[tag].append(len(self._open))
         self._open.append((tag, node))
         self._unseen += tag in _UNSEEN
         self._links += tag == "a"
@@ -128,9 +131,8 @@ class _Reader(HTMLParser):
 
     def handle_endtag(self, tag):
         self._block += tag in _BLOCKS
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                return self._close(depth)
+        if self._places[tag]:
+            self._close(self._places[tag][-1])
 
     def handle_data(self, data):
         if data.strip():
@@ -163,8 +165,7 @@ def _features(page: Page) -> list[list[str]]:
     for e, size, links in zip(page.elements, text, linked):
         share = links / size if size else 0.0
         names = [f"tag {e.tag}", f"links {0 if share < 0.3 else 1 if share < 0.7 else 2}"]
-        names += [f"word {w}" for w in e.words]
-        found.append(names + ["hidden"] * e.hidden)
+        found.append(names + [f"word {w}" for w in e.words])
     return found
 
 

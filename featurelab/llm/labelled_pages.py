@@ -34,6 +34,17 @@ _TEXTS = [
 ]
 
 
+# Parts of an article whose names are also in use for other blocks, and texts that are one link.
+_NAMED_PARTS = (
+    "discussion responses response feedback top bottom side more links tags contact legal-background legal-issues "
+    "related-work related-research site-survey brand-history promotion-effects follow-up references sources"
+).split()
+_LINKED = [
+    "<p><a href='/report'>The full report on the bridge</a></p>",
+    f"<ol>{''.join(f'<li><a href=/{n}>Report {n} on the state of old bridges</a></li>' for n in range(4))}</ol>",
+    f"<p>{_SENTENCE}</p><ul><li><a href='/deck'>The new deck</a></li></ul>",
+]
+
 _FRAMES = "wrap wrapper container page layout row column grid inner outer".split()
 
 
@@ -51,8 +62,16 @@ def labelled_pages() -> list[str]:
     for k, block in enumerate(blocks):
         for place in ("before", "inside", "after"):
             tag, word = _MAIN[len(pages) % len(_MAIN)]
-            inside = part(*block) if place == "inside" and block[0] not in ("header", "footer") else ""
-            main = f'<{tag} class="{word}" data-part="main">{_TEXTS[len(pages) % len(_TEXTS)]}{inside}</{tag}>'
+            inside = ""
+            if place == "inside":
+                # Articles often hold several such blocks.
+                near = [blocks[(k + step) % len(blocks)] for step in range(0, 70, 10)]
+                inside = "".join(part(*b) for b in near if b[0] not in ("header", "footer"))
+            name, linked = _NAMED_PARTS[len(pages) % len(_NAMED_PARTS)], _LINKED[len(pages) % len(_LINKED)]
+            kind = ("section", "div")[k % 2]
+            named = f'<{kind} id="{name}"><h2>More on the bridge</h2><p>{_SENTENCE}</p>{linked}</{kind}>{linked}'
+            text = _TEXTS[len(pages) % len(_TEXTS)] + named
+            main = f'<{tag} class="{word}" data-part="main">{text}{inside}</{tag}>'
             before = part(*block) if place == "before" else unnamed[k % len(unnamed)]
             after = part(*block) if place == "after" else unnamed[(k * 5 + 3) % len(unnamed)]
             frame = _FRAMES[len(pages) % len(_FRAMES)]
