@@ -22,7 +22,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.common import limit_arrow_batches
 
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Contractions, words, numbers and symbols with one leading space, and white space
@@ -200,7 +199,6 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     NULL and empty texts give an empty value; every row is kept.
     """
-    limit_arrow_batches(docs.sparkSession)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -21,7 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.common import limit_arrow_batches
 from featurelab.llm.labelled_pages import labelled_pages
 
 FRAME, MAIN, OTHER = range(3)
@@ -254,7 +253,6 @@ def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataF
     Character references are decoded and white space inside a block becomes one
     space. NULL, empty and text-free pages give an empty text; every row is kept.
     """
-    limit_arrow_batches(pages.sparkSession)
     model = model or default_model()
 
     @F.pandas_udf("string")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.common import labelled_sample, limit_arrow_batches, warn_without_model
+from featurelab.llm.common import labelled_sample, warn_without_model
 
 _BITS = 17
 _SPACE = 1 << _BITS
@@ -147,7 +147,6 @@ def score_quality(
     Repeated rows get equal scores. Without labelled texts of both classes every
     score is 1, with a warning if the labels exist.
     """
-    limit_arrow_batches(docs.sparkSession)
     model = fit_linear_model(labelled_sample(docs, labels, "quality", usable, per_class, max_chars), accept_at)
     if model is None:
         warn_without_model(labels, "quality", usable)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.io import materialize
-from featurelab.llm.common import let, limit_arrow_batches, lower_ascii, row_key
+from featurelab.llm.common import free_name, let, lower_ascii, row_key
 from featurelab.llm.components import connected_components
 
 _WHITE = r"[\x20\x09-\x0D]+"
@@ -155,12 +155,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     each distinct one once, however many documents have it.
     """
     spark = docs.sparkSession
-    limit_arrow_batches(spark, 1000)
     hashed = docs.select("doc_id", row_key().alias("row"), shingle_hashes(F.col("text"), shingle).alias("hashes"))
     schema = f"doc_id {hashed.schema['doc_id'].dataType.simpleString()}, row string, simhash bigint"
     rows = materialize(hashed.mapInArrow(_fingerprints, schema), "simhash")
     prints = materialize(rows.groupBy("simhash").agg(F.min("doc_id").alias("least")), "fingerprints")
-    limit_arrow_batches(spark, 100_000)
     roots = connected_components(similar_fingerprints(prints.select("simhash"), radius))
     grouped = materialize(
         prints.join(roots, prints["simhash"] == roots["node"], "left").select(
@@ -181,4 +179,6 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Dat
     groups = near_duplicates(docs, shingle, radius)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     kept = groups.groupBy("cluster").agg(F.min(order).alias("first")).select(F.col("first.row").alias("_row"))
-    return docs.withColumn("_row", row_key()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = free_name(docs, "_row")
+    kept = kept.withColumnRenamed("_row", row)
+    return docs.withColumn(row, row_key()).join(kept, row, "left_semi").dropDuplicates([row]).drop(row)

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.common import labelled_sample, limit_arrow_batches, warn_without_model
+from featurelab.llm.common import labelled_sample, warn_without_model
 
 # Bytes after each window that both dictionaries end with. The compressor looks
 # for no match in a block's last eight bytes and stores blocks raw if they save
@@ -216,7 +216,6 @@ def score_toxicity(
     rows get equal scores. Without labelled texts of both classes every score is 0,
     with a warning if the labels exist.
     """
-    limit_arrow_batches(docs.sparkSession)
     model = fit_compression_model(labelled_sample(docs, labels, "toxic", usable, per_class, max_chars))
     if model is None:
         warn_without_model(labels, "toxic", usable)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.io import materialize
 from featurelab.llm.common import lower_ascii
 
 
@@ -41,6 +42,7 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow")
     (host and path together), then the one with the longer host, then ``block``.
     Without a rule, ``rule`` is NULL and the verdict ``default``. A NULL URL or one
     without ``://`` has an empty host and path. Rules with a NULL field are ignored.
+    Columns of ``pages`` with the names of the added ones are replaced.
     """
     parsed = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     known = rules.dropna(subset=["host", "path", "verdict"]).select(
@@ -72,16 +74,19 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow")
         F.concat("rule_host", "rule_path").alias("rule"),
         F.col("rule_verdict").alias("verdict"),
     )
-    decided = (
+    # The digests are compared inside the aggregate: as a filter they would join the short
+    # hashes in the join key. The result is written first, so that Spark can split a
+    # host and path that very many pages share.
+    decided = materialize(
         expressions.join(known, "short")
-        .where(F.col("wanted") == F.col("digest"))
         .groupBy("host", "path")
-        .agg(F.max(rank).alias("best"))
-        .select(F.col("host").alias("_host"), F.col("path").alias("_path"), "best.rule", "best.verdict")
+        .agg(F.max(F.when(F.col("wanted") == F.col("digest"), rank)).alias("best"))
+        .where(F.col("best").isNotNull())
+        .select("host", "path", "best.rule", "best.verdict"),
+        "url-verdicts",
     )
     return (
         parsed.drop("rule", "verdict")
-        .join(decided, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left")
-        .drop("_host", "_path")
-        .withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+        .join(decided, ["host", "path"], "left")
+        .select(*parsed.drop("rule", "verdict").columns, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
     )

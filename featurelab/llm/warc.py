@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.io import materialize
-from featurelab.llm.common import limit_arrow_batches
+from featurelab.llm.common import free_name
 
 _MANIFEST = "temporary string, file string, n_records bigint, n_bytes bigint"
 _RECORDS = (
@@ -152,10 +152,13 @@ def with_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Of records with equal payloads of at least ``least_bytes``, the one with the
     largest ``record_id`` keeps its payload (``refers_to`` is NULL), as do repeated
-    rows of it; the others refer to it. A NULL id counts as smallest.
+    rows of it; the others refer to it. A NULL id counts as smallest. A column
+    ``refers_to`` of ``records`` is replaced.
     """
     digest = F.concat_ws(":", F.length("payload").cast("string"), F.sha1("payload"))
-    marked = records.withColumn("_digest", digest)
+    records = records.drop("refers_to")
+    key = free_name(records, "_digest")
+    marked = records.select("record_id", "payload", digest.alias("_digest"))
     # Written out first: Spark can then split a payload that very many records share.
     latest = materialize(
         marked.where(F.length("payload") >= least_bytes).groupBy("_digest").agg(F.max("record_id").alias("_latest")),
@@ -168,8 +171,10 @@ def with_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
         .select(F.col("record_id").alias("_id"), F.col("_digest").alias("_of"), F.col("_latest").alias("refers_to")),
         "revisits",
     )
-    same = F.col("record_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_of"))
-    return marked.join(revisits, same, "left").drop("_digest", "_id", "_of")
+    whole = records.withColumn(key, digest)
+    same = whole["record_id"].eqNullSafe(revisits["_id"]) & (whole[key] == revisits["_of"])
+    # Columns are dropped by table: the records may have some of the same names.
+    return whole.join(revisits, same, "left").drop(revisits["_id"], revisits["_of"], whole[key])
 
 
 def write_warc(
@@ -188,7 +193,6 @@ def write_warc(
     files for the same ``partitions``. The manifest is kept in ``folder/_manifest``.
     """
     spark = records.sparkSession
-    limit_arrow_batches(spark, 500)
     store, path = open_folder(folder)
     store.create_dir(f"{path}/_temporary", recursive=True)
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

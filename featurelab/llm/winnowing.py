@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.common import let, lower_ascii, row_key
+from featurelab.io import materialize
+from featurelab.llm.common import free_name, let, lower_ascii, row_key
 
 WINDOW = 10
 RUN = 5
@@ -62,10 +63,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with such a window. An item's windows are its runs of ten words, or all its
     words if it has fewer; items without words have none. A NULL text has no words,
     repeated rows get equal results, and items with a NULL id count as hits without
-    being listed. The fingerprint and window tables of the benchmark are broadcast
+    being listed. Columns of ``docs`` with the names of the added ones are replaced. The fingerprint and window tables of the benchmark are broadcast
     only when Spark finds them below its broadcast threshold, and shuffled otherwise.
     """
-    docs = docs.withColumns({"_row": row_key(), "n_words": F.size(words_of(F.col("text")))})
+    added = ["n_words", "n_hit", "hit_items"]
+    docs = docs.drop(*added).withColumn("n_words", F.size(words_of(F.col("text"))))
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_of(F.col("text")).alias("w")).where(
         F.size("w") > 0
     )
@@ -74,18 +76,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = sorted(r.n for r in items.select(size.alias("n")).distinct().collect())
     by_length = [(n, items.where(size == n)) for n in lengths]
     if not by_length:
-        return docs.drop("_row").withColumns(
-            {"n_words": F.size(words_of(F.col("text"))), "n_hit": F.lit(0), "hit_items": F.array().cast("array<string>")}
-        )
+        return docs.withColumns({"n_hit": F.lit(0), "hit_items": F.array().cast("array<string>")})
 
+    # Both tables are written first, so that Spark can split a mark or passage that very many texts share.
     marks = _union([i.select(F.explode(fingerprints(F.col("w"), n)).alias("mark")) for n, i in by_length]).distinct()
+    marks = materialize(marks, "benchmark-marks")
     passages = (
         _union([i.select("item", F.explode(windows(F.col("w"), n)).alias("passage")) for n, i in by_length])
         .groupBy("passage")
         .agg(F.collect_set("item").alias("items"))
     )
+    passages = materialize(passages, "benchmark-passages")
 
-    texts = docs.select("_row", "text")
+    texts = docs.select(row_key().alias("_row"), "text")
     found = (
         texts.select("_row", words_of(F.col("text")).alias("w"))
         .select(
@@ -93,31 +96,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.explode(F.array_distinct(F.concat(*[fingerprints(F.col("w"), n) for n in lengths]))).alias("mark"),
         )
         .join(marks, "mark", "left_semi")
-        .groupBy("_row")
-        .agg(F.collect_set("mark").alias("marks"))
+        .select("_row")
+        .distinct()
     )
-    suspects = texts.join(found, "_row").select("_row", words_of(F.col("text")).alias("w"), "marks")
+    suspects = texts.join(found, "_row").select("_row", words_of(F.col("text")).alias("w"))
 
-    def candidates(n: int) -> Column:
-        """(start, length, passage) of the windows whose fingerprint was found."""
+    def all_windows(n: int) -> Column:
+        """(start, length, mark, passage) of every window of ``n`` words."""
         return let(
             F.arrays_zip(fingerprints(F.col("w"), n).alias("mark"), windows(F.col("w"), n).alias("passage")),
-            lambda all_: F.filter(
-                F.transform(
-                    all_,
-                    lambda x, i: F.struct(
-                        i.alias("start"),
-                        F.lit(n).alias("length"),
-                        F.when(F.array_contains(F.col("marks"), x["mark"]), x["passage"]).alias("passage"),
-                    ),
-                ),
-                lambda x: x["passage"].isNotNull(),
+            lambda all_: F.transform(
+                all_,
+                lambda x, i: F.struct(i.alias("start"), F.lit(n).alias("length"), x["mark"].alias("mark"), x["passage"].alias("passage")),
             ),
         )
 
     hits = (
-        suspects.select("_row", F.explode(F.concat(*[candidates(n) for n in lengths])).alias("c"))
-        .select("_row", "c.start", "c.length", "c.passage")
+        suspects.select("_row", F.inline(F.concat(*[all_windows(n) for n in lengths])))
+        .join(marks, "mark", "left_semi")
         .join(passages, "passage")
         .groupBy("_row")
         .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("items").alias("items"))
@@ -131,9 +127,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.array_sort(F.array_distinct(F.flatten("items"))).alias("hit_items"),
         )
     )
+    row = free_name(docs, "_row")
     return (
-        docs.join(hits, "_row", "left")
-        .drop("_row")
+        docs.withColumn(row, row_key())
+        .join(hits.withColumnRenamed("_row", row), row, "left")
+        .drop(row)
         .withColumns(
             {
                 "n_hit": F.coalesce("n_hit", F.lit(0)),
