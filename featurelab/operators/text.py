@@ -12,12 +12,12 @@ import pandas as pd
 from pyspark.ml.feature import NGram, StopWordsRemover
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelab.functions import text as tx
-from featurelab.io import shared_dir
+from featurelab.io import materialize, shared_dir
 from featurelab.operators.profiling import add_rank
 
 
@@ -76,6 +76,57 @@ def volume_by(df: DataFrame, key: str, id_col: str) -> DataFrame:
     )
 
 
+def terms_of(df: DataFrame, keep: list[str], text_col: str = "content") -> DataFrame:
+    """The columns ``keep`` and ``term``, one row per use of a term that is no stop word.
+
+    Terms are the longest runs of letters, marks and numbers of the lower-cased text,
+    so case and punctuation don't matter.
+    """
+    runs = F.regexp_extract_all(F.lower(text_col), F.lit(r"([\p{L}\p{M}\p{N}]+)"), 1)
+    return df.select(*keep, F.explode(runs).alias("term")).where(~F.col("term").isin(tx.ENGLISH_STOP_WORDS))
+
+
+def _best(df: DataFrame, group: str, k: int) -> DataFrame:
+    """The ``k`` rows with the highest positive ``score`` per group, with their ``rank``; ties by term."""
+    order = Window.partitionBy(group).orderBy(F.desc("score"), "term")
+    return df.where(F.col("score") > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def keywords(df: DataFrame, id_col: str, k: int = 10, text_col: str = "content") -> DataFrame:
+    """The ``k`` terms of each document with the highest tf-idf score, which must be positive.
+
+    ``id_col``, ``rank``, ``term``, ``n`` (uses here), ``n_docs`` (documents that hold
+    the term) and ``score`` = n ln((N + 1) / (n_docs + 1)) with N documents.
+    """
+    documents = df.select(id_col).distinct().count()
+    uses = materialize(terms_of(df, [id_col], text_col).groupBy(id_col, "term").agg(F.count("*").alias("n")), "term-uses")
+    # Written first, so that Spark can split a term that most documents hold.
+    spread = materialize(uses.groupBy("term").agg(F.count("*").alias("n_docs")), "term-documents")
+    score = F.round(F.col("n") * F.log((documents + 1) / (F.col("n_docs") + 1)), 6)
+    best = _best(uses.join(spread, "term").withColumn("score", score), id_col, k)
+    return best.select(id_col, "rank", "term", "n", "n_docs", "score")
+
+
+def rising_terms(df: DataFrame, id_col: str, date_col: str, k: int = 20, text_col: str = "content") -> DataFrame:
+    """The ``k`` terms of each month whose share of documents rose most against the month before.
+
+    ``month``, ``rank``, ``term``, ``n_docs``, ``n_before`` and ``score``, the difference of the
+    two shares in standard errors. Months without documents in the month before are left out.
+    """
+    dated = df.where(F.col(date_col).isNotNull()).withColumn("month", F.trunc(date_col, "month"))
+    months = dated.groupBy("month").agg(F.countDistinct(id_col).alias("N"))
+    before = months.select(F.add_months("month", 1).alias("month"), F.col("N").alias("M"))
+    held = terms_of(dated, [id_col, "month"], text_col).distinct().groupBy("month", "term").agg(F.count("*").alias("n_docs"))
+    held = materialize(held, "terms-by-month")
+    earlier = held.select(F.add_months("month", 1).alias("month"), "term", F.col("n_docs").alias("n_before"))
+    both = held.join(earlier, ["month", "term"], "left").na.fill(0, ["n_before"]).join(months.join(before, "month"), "month")
+    share = (F.col("n_docs") + F.col("n_before")) / (F.col("N") + F.col("M"))
+    error = F.sqrt(share * (1 - share) * (1 / F.col("N") + 1 / F.col("M")))
+    rise = F.col("n_docs") / F.col("N") - F.col("n_before") / F.col("M")
+    scored = both.withColumn("score", F.round(F.try_divide(rise, error), 6))
+    return _best(scored, "month", k).select("month", "rank", "term", "n_docs", "n_before", "score")
+
+
 # ---------------------------------------------------------------------------
 # Frequent tokens in bounded memory (Misra-Gries summaries)
 # ---------------------------------------------------------------------------

@@ -82,12 +82,14 @@ def add_q_values(
     cost: float = tr.DEFAULT_COST,
     keep: Sequence[str] | None = None,
     series: Sequence[str] = SERIES,
+    stored: bool = False,
 ) -> DataFrame:
     """q0..q6 in cents (``_q0``..``_q6``, bigint) for every labelled row.
 
     Three steps, all keyed by (series, block): reduce each block to one max-plus
     matrix; fold each series' block matrices backwards (one small group per
-    series, one row per block); finish each block from its incoming vector.
+    series, one row per block); finish each block from its incoming vector. With
+    ``stored``, ``lab`` is read from a written table already and is not written again.
     """
     c = tr.cost_cents(cost)
     keys = [*series, BLOCK]
@@ -97,7 +99,7 @@ def add_q_values(
             keep.append(k)
 
     # The labelled rows feed two branches (block products and the final pass).
-    lab = materialize(lab.select(*keep), "labelled-ticks")
+    lab = lab.select(*keep) if stored else materialize(lab.select(*keep), "labelled-ticks")
     key_schema = [lab.schema[k] for k in keys]
     products = _block_products(lab, keys, c)
 

@@ -51,6 +51,16 @@ def tokens_per_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.volume_by(tokenised(spark, tables_dir), "publication", src.ID)
 
 
+def article_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each article's ten most characteristic words, for tagging and search."""
+    return ops.keywords(src.latest_crawls(raw(spark, tables_dir)).select(src.ID, "content"), src.ID)
+
+
+def article_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that rise most in the news each month."""
+    return ops.rising_terms(article_ingest(spark, tables_dir).select(src.ID, "published", "content"), src.ID, "published")
+
+
 def approx_top_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_frequent_terms(tokenised(spark, tables_dir), "filtered", support=0.001, error=0.0005)
 

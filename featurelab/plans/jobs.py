@@ -32,6 +32,7 @@ from featurelab.operators import text as text_ops
 from featurelab.plans import concrete as concrete_plans
 from featurelab.plans import digits as digit_plans
 from featurelab.plans import ticks as tick_plans
+from featurelab.plans import training as training_plans
 from featurelab.sources import articles as article_src
 from featurelab.sources import concrete as concrete_src
 from featurelab.sources import digits as digit_src
@@ -76,6 +77,21 @@ def tick_labelling_job(spark: SparkSession, feed_path: str, out_dir: str) -> Non
     write_table(bad, f"{out_dir}/quarantine")
 
 
+def tick_history_job(spark: SparkSession, feed_path: str, out_dir: str) -> None:
+    """All versions of the ticks; ``featurelab.sources.ticks.known_at`` reads the ones known at a moment."""
+    history = tick_src.version_history(tick_src.read_tick_feed(spark, feed_path))
+    dated = history.withColumn("trade_date", tick_src.trade_date(F.col("DateTimeStamp")))
+    write_table(dated, f"{out_dir}/tick_history", ["trade_date"])
+
+
+def training_set_job(spark: SparkSession, feed_path: str, out_dir: str) -> None:
+    """Training rows partitioned by split, and the scales that later ticks need."""
+    clean = tick_src.to_clean_columns(_resolved_feed(spark, feed_path).filter(F.col("_reason").isNull()))
+    rows, scales = training_plans.training_rows(clean)
+    write_table(scales, f"{out_dir}/feature_scales")
+    write_table(rows, f"{out_dir}/training_rows", ["split"])
+
+
 def loan_ingest_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str) -> None:
     train = loan_src.read_csv_as_text(spark, train_path)
     test = loan_src.read_csv_as_text(spark, test_path)
@@ -175,7 +191,7 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     p.add_argument("job", choices=[
         "tick-ingest", "tick-labelling", "loan-ingest", "loan-preparation", "article-ingest",
-        "article-features", "concrete-regression", "digit-classifier",
+        "article-features", "concrete-regression", "digit-classifier", "tick-history", "training-set",
     ])
     p.add_argument("--input", required=True, help="input location (train input for two-table jobs)")
     p.add_argument("--test-input", help="test input location for the loan and digit jobs")
@@ -186,6 +202,7 @@ def main(argv: list[str] | None = None) -> None:
     one = {
         "tick-ingest": tick_ingest_job, "tick-labelling": tick_labelling_job, "article-ingest": article_ingest_job,
         "article-features": article_features_job, "concrete-regression": concrete_regression_job,
+        "tick-history": tick_history_job, "training-set": training_set_job,
     }
     if args.job in two and not args.test_input:
         p.error("--test-input is required for this job")

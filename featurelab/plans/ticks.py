@@ -44,6 +44,11 @@ def tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.quarantined_ticks(feed(spark, tables_dir))
 
 
+def tick_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each tick with the period in which it was the known one."""
+    return src.version_history(feed(spark, tables_dir))
+
+
 def add_depth_features(df: DataFrame) -> DataFrame:
     """Total depth and the two depth ratios; a ratio is NULL for a zero or NULL divisor."""
     bid, ask = F.col("Depth_Bid"), F.col("Depth_Ask")
@@ -160,12 +165,14 @@ def label_ticks(
 ) -> DataFrame:
     """The labelled training table from clean ticks (columns ``LABEL_COLUMNS``).
 
-    Only stored columns pass through the Q-value scan; what follows from them is
-    added afterwards.
+    Only each row's place and price move pass through the Q-value scan. The stored
+    columns wait in a written table and are joined to the result.
     """
     stored = [col for col in LABEL_COLUMNS if col in c.columns]
     lab = ops.labelled_rows(c.select(*stored), rows_per_block=rows_per_block, rows=rows)
-    q = ops.add_q_values(lab.select(*stored, "z", "_block", "_d"), cost)
+    lab = materialize(lab.select(*stored, "z", "_block", "_d"), "labelled-ticks")
+    q = ops.add_q_values(lab.select("symbol", "_block", "z", "_d"), cost, stored=True)
+    q = q.select("symbol", "_block", "z", *[f"_q{k}" for k in range(7)]).join(lab, ["symbol", "_block", "z"])
     q = ops.add_rewards(add_depth_features(q), cost)
     q = q.withColumns({f"q{k}": F.col(f"_q{k}") / 100.0 for k in range(7)})
     q = ops.add_greedy_actions(q, [f"_q{k}" for k in range(7)])

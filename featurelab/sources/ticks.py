@@ -111,6 +111,36 @@ def quarantined_ticks(feed: DataFrame) -> DataFrame:
     )
 
 
+def version_history(feed: DataFrame) -> DataFrame:
+    """Every revision that was ever the latest one received, with the period in which it was.
+
+    A revision received after a higher one, or together with it, was never current.
+    ``known_until`` is NULL for the revision that still holds.
+    """
+    once = feed.dropDuplicates(["tick_id", "revision"])
+    arrival = Window.partitionBy("tick_id").orderBy("received_at", F.desc("revision"))
+    highest = F.max("revision").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    current = once.withColumn("_highest", highest).where(F.col("_highest").isNull() | (F.col("revision") > F.col("_highest")))
+    periods = current.withColumns(
+        {
+            "known_until": F.lead("received_at").over(arrival),
+            "valid": price_problem(F.col("price")).isNull(),
+            "symbol": normalise_symbol(F.col("symbol")),
+        }
+    )
+    return periods.select(
+        "tick_id", "revision", F.col("received_at").alias("known_from"), "known_until", "valid", "symbol",
+        *[F.col(src).alias(dst) for src, dst in zip(_FEED_VALUE_COLUMNS, RENAMED_COLUMNS)],
+    )
+
+
+def known_at(history: DataFrame, moment) -> DataFrame:
+    """The clean ticks as they were known at ``moment``, from a version history."""
+    at = F.lit(moment)
+    known = (F.col("known_from") <= at) & (F.col("known_until").isNull() | (F.col("known_until") > at))
+    return history.where(F.col("valid") & known).drop("known_until", "valid")
+
+
 def trade_date(ts):
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
