@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.io import read_table
+from featurelab.io import materialize, read_table
 from featurelab.operators import models as mdl
 from featurelab.operators import profiling as prof
 from featurelab.sources import concrete as src
@@ -62,6 +62,37 @@ def concrete_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return residuals(model, data)
 
 
+PENALTIES = (0.0, 0.01, 0.1, 1.0)
+
+
+def with_held_out(parsed: DataFrame) -> DataFrame:
+    """A quarter of the lines as ``held_out``; equal lines stay together on one side."""
+    first = parsed.groupBy(*src.COLUMNS).agg((F.min("line_id") % 4 == 0).alias("held_out"))
+    # Written first, so that Spark can split a line that is repeated very often.
+    return parsed.join(materialize(first, "distinct-lines"), src.COLUMNS)
+
+
+def penalty_report(parsed: DataFrame, penalties=PENALTIES) -> DataFrame:
+    """``penalty``, ``n_fit``, ``n_held_out``, ``rmse`` on held-out lines, and which penalty is ``chosen``."""
+    rows = materialize(training_rows(with_held_out(parsed)), "tuning-lines")
+    fitted_on = rows.where(~F.col("held_out"))
+    n_fit = fitted_on.count()
+    reports = []
+    for penalty in penalties:
+        scored = mdl.predictions(mdl.fit_ridge(fitted_on, penalty), rows.where("held_out"))
+        errors = mdl.ols_metrics(scored).first()
+        reports.append((float(penalty), n_fit, errors["n"], errors["rmse"]))
+    best = min(reports, key=lambda r: (r[3], r[0]))
+    return parsed.sparkSession.createDataFrame(
+        [(*r, r is best) for r in reports], "penalty double, n_fit bigint, n_held_out bigint, rmse double, chosen boolean"
+    )
+
+
+def concrete_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regression's error on held-out lines for each penalty."""
+    return penalty_report(concrete_parse(spark, tables_dir))
+
+
 def concrete_corr_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.correlation_matrix(concrete_parse(spark, tables_dir), src.COLUMNS)
 

@@ -30,6 +30,7 @@ from featurelab.operators import models as mdl
 from featurelab.operators import profiling as prof
 from featurelab.operators import text as text_ops
 from featurelab.plans import concrete as concrete_plans
+from featurelab.plans import default_risk
 from featurelab.plans import digits as digit_plans
 from featurelab.plans import ticks as tick_plans
 from featurelab.plans import training as training_plans
@@ -126,6 +127,18 @@ def loan_preparation_job(spark: SparkSession, train_path: str, test_path: str, o
         write_table(out, f"{out_dir}/encoded_{split}")
 
 
+def loan_default_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str) -> None:
+    """Learns default risk, reports how well it ranks held-out applications, and scores the new ones."""
+    train = materialize(loan_src.read_csv_as_text(spark, train_path), "train")
+    write_table(loan_src.invalid_train(train), f"{out_dir}/quarantine")
+    scores, model = default_risk.default_scores(train, loan_src.read_csv_as_text(spark, test_path))
+    model.write().overwrite().save(f"{out_dir}/default_model")
+    write_table(scores, f"{out_dir}/default_scores", ["split"])
+    held_out = spark.read.parquet(f"{out_dir}/default_scores").where(F.col("split") == "holdout")
+    report = spark.createDataFrame([(default_risk.pair_share(held_out),)], "pair_share double")
+    write_table(report, f"{out_dir}/default_model_report")
+
+
 def article_ingest_job(spark: SparkSession, csv_path: str, out_dir: str) -> None:
     """Latest crawl per article, merged with what an earlier run wrote."""
     new = article_src.read_articles_csv(spark, csv_path)
@@ -166,6 +179,10 @@ def concrete_regression_job(spark: SparkSession, lines_path: str, out_dir: str)
     write_table(mdl.coefficients_table(spark, model, concrete_src.FEATURES), f"{out_dir}/ols_fit")
     residuals = concrete_plans.residuals(model, data)
     write_table(residuals, f"{out_dir}/residuals")
+    tuning = concrete_plans.penalty_report(parsed)
+    write_table(tuning, f"{out_dir}/penalties")
+    # The model to use on new lines learns from all of them.
+    mdl.fit_ridge(data, tuning.where("chosen").first()["penalty"]).write().overwrite().save(f"{out_dir}/tuned_model")
     write_table(mdl.ols_metrics(spark.read.parquet(f"{out_dir}/residuals")), f"{out_dir}/ols_metrics")
 
 
@@ -191,14 +208,17 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     p.add_argument("job", choices=[
         "tick-ingest", "tick-labelling", "loan-ingest", "loan-preparation", "article-ingest",
-        "article-features", "concrete-regression", "digit-classifier", "tick-history", "training-set",
+        "article-features", "concrete-regression", "digit-classifier", "tick-history", "training-set", "loan-default",
     ])
     p.add_argument("--input", required=True, help="input location (train input for two-table jobs)")
     p.add_argument("--test-input", help="test input location for the loan and digit jobs")
     p.add_argument("--output", required=True)
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"featurelab-{args.job}").getOrCreate()
-    two = {"loan-ingest": loan_ingest_job, "loan-preparation": loan_preparation_job, "digit-classifier": digit_classifier_job}
+    two = {
+        "loan-ingest": loan_ingest_job, "loan-preparation": loan_preparation_job, "loan-default": loan_default_job,
+        "digit-classifier": digit_classifier_job,
+    }
     one = {
         "tick-ingest": tick_ingest_job, "tick-labelling": tick_labelling_job, "article-ingest": article_ingest_job,
         "article-features": article_features_job, "concrete-regression": concrete_regression_job,

@@ -87,6 +87,28 @@ def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def price_bars(clean: DataFrame) -> DataFrame:
+    """One-minute bars: ``open``, ``high``, ``low``, ``close`` and ``n_ticks`` per symbol and UTC minute."""
+    place = F.struct("DateTimeStamp", "tick_id")
+    minute = F.timestamp_micros(F.floor(F.unix_micros("DateTimeStamp") / 60_000_000) * 60_000_000).alias("bar_start")
+    return clean.groupBy("symbol", minute).agg(
+        F.min_by("Price", place).alias("open"),
+        F.max("Price").alias("high"),
+        F.min("Price").alias("low"),
+        F.max_by("Price", place).alias("close"),
+        F.count("*").alias("n_ticks"),
+    )
+
+
+def tick_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingestion stream and return its price bars.
+
+    The bars are a view over the table the stream keeps, so a late tick or a correction
+    changes the bars it belongs to, whatever its delay.
+    """
+    return price_bars(tick_stream_ingest(spark, tables_dir))
+
+
 def tick_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingestion stream over the tick feed and return the table it keeps."""
     work = new_work_dir(spark, "tick-stream-ingest")

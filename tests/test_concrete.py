@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from featurelab.operators import models as mdl
+from featurelab.plans import concrete as concrete_plans
 from featurelab.sources import concrete as src
 
 LINES = [
@@ -61,3 +62,21 @@ def test_ols_matches_lstsq(spark):
     assert math.isclose(model.intercept, coef[8], rel_tol=1e-6, abs_tol=1e-6)
     trace = mdl.training_trace_table(spark, model).collect()
     assert trace[0]["total_iterations"] == 0
+
+
+def test_penalties_against_normal_equations(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    found = {r["penalty"]: r for r in concrete_plans.concrete_model_tuning(spark, tables).collect()}
+    rows = concrete_plans.concrete_parse(spark, tables).toPandas()
+    held = rows.groupby(src.COLUMNS)["line_id"].transform("min") % 4 == 0
+    x, y = rows[src.FEATURES].to_numpy(), rows[src.LABEL].to_numpy()
+    fit, mean, deviation = ~held, x[~held].mean(axis=0), x[~held].std(axis=0)
+    for penalty, r in found.items():
+        z = (x - mean) / deviation
+        gram = z[fit].T @ z[fit] / fit.sum() + penalty * np.eye(len(mean))
+        weights = np.linalg.solve(gram, z[fit].T @ (y[fit] - y[fit].mean()) / fit.sum())
+        rmse = np.sqrt(np.mean((y[held] - y[fit].mean() - z[held] @ weights) ** 2))
+        assert (r["n_fit"], r["n_held_out"]) == (fit.sum(), held.sum())
+        assert abs(r["rmse"] - rmse) < 1e-6 * rmse
+    best = min(found.values(), key=lambda r: (r["rmse"], r["penalty"]))
+    assert [r["penalty"] for r in found.values() if r["chosen"]] == [best["penalty"]]
