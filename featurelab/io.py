@@ -87,7 +87,7 @@ def write_replacing_partitions(
         .format(fmt)
         .save(path)
     )
-    files, make = _file_system(df.sparkSession, path)
+    files, _ = _file_system(df.sparkSession, path)
     for file in before:
         # Where ``df`` had rows, the old files are gone.
         if files.exists(file):
