@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelab.llm.common import let
+
 OPEN, HEADER_END, CLOSE = "[INST]", "[/INST]", "</s>"
 _MARK = r"(\[|<)(\\*)(/?INST\]|/s>)"
 _ESCAPED = r"(\[|<)\\(\\*)(/?INST\]|/s>)"
@@ -53,8 +55,9 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
 
     Turns stand in the order of ``turn`` (NULL first), ties in that of role and
     text; repeated rows are repeated turns. NULL roles and texts are empty.
-    ``loss_spans`` lists (start, length) in characters of the texts spoken by
-    ``trained_role``, the part of the string a model is trained on. Rows with a
+    ``loss_spans`` lists (start, length, turn) of the texts spoken by ``trained_role``,
+    the part of the string a model is trained on: start and length in characters, and
+    the turn's place from 0. Rows with a
     NULL ``conv_id`` form one conversation.
     """
     rows = turns.select(
@@ -81,7 +84,8 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
             "conv_id",
             F.concat_ws("", "all.piece").alias("formatted"),
             F.transform(
-                F.filter("all", lambda t: t["length"].isNotNull()), lambda t: F.struct(t["start"], t["length"])
+                F.filter("all", lambda t: t["length"].isNotNull()),
+                lambda t: F.struct(t["start"], t["length"], (t["n"] - 1).alias("turn")),
             ).alias("loss_spans"),
         )
     )
@@ -99,10 +103,21 @@ def parse_conversation(formatted: Column) -> Column:
 
 
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped and joined without anything between."""
-    return F.concat_ws(
-        "", F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"])))
-    )
+    """All text under the loss mask, unescaped and joined without anything between.
+
+    The string is cut into turns once; counting characters from its start for every
+    span would take time in the square of a long conversation's length.
+    """
+
+    def under_mask(turns: Column) -> Column:
+        return F.transform(
+            loss_spans,
+            lambda s: let(
+                F.get(turns, s["turn"]), lambda turn: unescape(F.substring(turn, F.length(turn) - s["length"] + 1, s["length"]))
+            ),
+        )
+
+    return F.concat_ws("", let(F.split(formatted, CLOSE, -1), under_mask))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

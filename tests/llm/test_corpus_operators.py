@@ -114,8 +114,12 @@ def test_chats_read_back_exactly(spark):
         "conv_id",
         chat.parse_conversation(F.col("formatted")).alias("turns"),
         chat.trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.concat_ws(
+            "", F.transform("loss_spans", lambda x: chat.unescape(F.substring("formatted", x["start"] + 1, x["length"])))
+        ).alias("masked"),
     )
     for r in rows.collect():
+        assert r.masked == r.trained
         source = sorted(((t if t is not None else -1, x or "", y or "") for c, t, x, y in turns if c == r.conv_id))
         assert [tuple(t) for t in r.turns] == [t[1:] for t in source]
         assert r.trained == "".join(t[2] for t in source if t[1] == "assistant")
