@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.io import materialize
-from featurelab.llm.common import free_name, let, lower_ascii, row_key
+from featurelab.llm.common import free_name, let, lower_ascii, row_key, small_batches
 from featurelab.llm.components import connected_components
 
 _WHITE = r"[\x20\x09-\x0D]+"
@@ -157,7 +157,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     spark = docs.sparkSession
     hashed = docs.select("doc_id", row_key().alias("row"), shingle_hashes(F.col("text"), shingle).alias("hashes"))
     schema = f"doc_id {hashed.schema['doc_id'].dataType.simpleString()}, row string, simhash bigint"
-    rows = materialize(hashed.mapInArrow(_fingerprints, schema), "simhash")
+    with small_batches(docs.sparkSession):
+        rows = materialize(hashed.mapInArrow(_fingerprints, schema), "simhash")
     prints = materialize(rows.groupBy("simhash").agg(F.min("doc_id").alias("least")), "fingerprints")
     roots = connected_components(similar_fingerprints(prints.select("simhash"), radius))
     grouped = materialize(
