@@ -39,5 +39,6 @@ def article_tokens_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def article_stream_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "article-stream-tokens")
-    common.run(tokenise_articles(spark, tables_dir, f"{work}/table", f"{work}/checkpoint", file_glob="articles.parquet"))
+    source = common.table_source(tables_dir, "articles")
+    common.run(tokenise_articles(spark, source, f"{work}/table", f"{work}/checkpoint"))
     return article_tokens_table(spark, f"{work}/table")
