@@ -52,5 +52,6 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def digit_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incomplete images that the scoring stream sets aside, with the columns they lack."""
     work = new_work_dir(spark, "digit-stream-quarantine")
-    common.run(score_stream(spark, None, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="digits_test.parquet"))
+    source = common.table_source(tables_dir, "digits_test")
+    common.run(score_stream(spark, None, source, f"{work}/out", f"{work}/checkpoint"))
     return quarantine_table(spark, f"{work}/out")
