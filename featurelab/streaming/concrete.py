@@ -47,5 +47,6 @@ def rejects_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def concrete_stream_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "concrete-stream")
-    common.run(parse_lines_stream(spark, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="concrete_lines.parquet"))
+    source = common.table_source(tables_dir, "concrete_lines")
+    common.run(parse_lines_stream(spark, source, f"{work}/out", f"{work}/checkpoint"))
     return parsed_table(spark, f"{work}/out")

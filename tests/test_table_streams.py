@@ -3,7 +3,7 @@
 import datetime as dt
 
 from featurelab.sources import articles as article_src
-from featurelab.streaming import articles
+from featurelab.streaming import articles, concrete
 
 
 def test_articles(spark, scratch):
@@ -18,3 +18,9 @@ def test_articles(spark, scratch):
     found = articles.article_stream_tokens(spark, scratch).collect()
     assert {r["article_id"]: r["filtered"] for r in found} == {1: ["red", "apple", "pie"], 2: ["green", "pear", "tart"]}
     assert len(found) == 2
+
+
+def test_concrete_lines(spark, scratch):
+    rows = [(i, "mix.csv", f"{i},0,0,0,0,0,0,7,30.5") for i in range(9)] + [(9, "mix.csv", "no numbers")]
+    spark.createDataFrame(rows, concrete.LINE_SCHEMA).repartition(3).write.parquet(f"{scratch}/concrete_lines.parquet")
+    assert sorted(r["line_id"] for r in concrete.concrete_stream_parse(spark, scratch).collect()) == list(range(9))
