@@ -3,7 +3,7 @@
 import datetime as dt
 
 from featurelab.sources import articles as article_src
-from featurelab.streaming import articles, concrete
+from featurelab.streaming import articles, concrete, loans
 
 
 def test_articles(spark, scratch):
@@ -24,3 +24,15 @@ def test_concrete_lines(spark, scratch):
     rows = [(i, "mix.csv", f"{i},0,0,0,0,0,0,7,30.5") for i in range(9)] + [(9, "mix.csv", "no numbers")]
     spark.createDataFrame(rows, concrete.LINE_SCHEMA).repartition(3).write.parquet(f"{scratch}/concrete_lines.parquet")
     assert sorted(r["line_id"] for r in concrete.concrete_stream_parse(spark, scratch).collect()) == list(range(9))
+
+
+def write_applications(spark, folder):
+    """Made-up applications in three files; the first is sent twice."""
+    rows = [(i, str(i % 2), None if i < 3 else "5") for i in [*range(10), 0]]
+    table = spark.createDataFrame(rows, "APPLICATION_ID string, TARGET string, AMT_CREDIT string")
+    table.repartition(3).write.parquet(f"{folder}/applications_train.parquet")
+
+
+def test_loan_class_counts(spark, scratch):
+    write_applications(spark, scratch)
+    assert {tuple(r) for r in loans.loan_stream_class_counts(spark, scratch).collect()} == {("0", 5), ("1", 5)}
