@@ -36,3 +36,9 @@ def write_applications(spark, folder):
 def test_loan_class_counts(spark, scratch):
     write_applications(spark, scratch)
     assert {tuple(r) for r in loans.loan_stream_class_counts(spark, scratch).collect()} == {("0", 5), ("1", 5)}
+
+
+def test_loan_missing_report(spark, scratch):
+    write_applications(spark, scratch)
+    found = {r["feature"]: (r["n_missing"], r["pct_missing"]) for r in loans.loan_stream_missing_report(spark, scratch).collect()}
+    assert found == {"APPLICATION_ID": (0, 0), "TARGET": (0, 0), "AMT_CREDIT": (3, 30)}
