@@ -25,8 +25,8 @@ from featurelab.operators import trading as ops
 from featurelab.sources import ticks as src
 from featurelab.streaming import common
 
-# The feed's file inside a folder of tables.
-TICKS_FILE = "ticks.parquet"
+# The feed's table inside a folder of tables.
+TICKS_TABLE = "ticks"
 
 DAY_LABEL_COLUMNS = [
     "tick_id", "symbol", "trade_date", "z",
@@ -112,7 +112,8 @@ def tick_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingestion stream over the tick feed and return the table it keeps."""
     work = new_work_dir(spark, "tick-stream-ingest")
-    common.run(ingest_ticks(spark, tables_dir, f"{work}/table", f"{work}/checkpoint", file_glob=TICKS_FILE))
+    source = common.table_source(tables_dir, TICKS_TABLE)
+    common.run(ingest_ticks(spark, source, f"{work}/table", f"{work}/checkpoint"))
     return clean_table(spark, f"{work}/table")
 
 
@@ -244,7 +245,8 @@ def day_labels(spark: SparkSession, work_dir: str) -> DataFrame:
 def tick_day_labels_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the day-labelling stream over the feed, close the remaining days, return the labels."""
     work = new_work_dir(spark, "tick-day-labels")
-    common.run(label_closed_days(spark, tables_dir, work, f"{work}/checkpoint", file_glob=TICKS_FILE))
+    source = common.table_source(tables_dir, TICKS_TABLE)
+    common.run(label_closed_days(spark, source, work, f"{work}/checkpoint"))
     finish_open_days(spark, work)
     return day_labels(spark, work)
 

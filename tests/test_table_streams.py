@@ -3,7 +3,8 @@
 import datetime as dt
 
 from featurelab.sources import articles as article_src
-from featurelab.streaming import articles, concrete, loans
+from featurelab.sources import ticks as tick_src
+from featurelab.streaming import articles, concrete, loans, ticks
 
 
 def test_articles(spark, scratch):
@@ -42,3 +43,17 @@ def test_loan_missing_report(spark, scratch):
     write_applications(spark, scratch)
     found = {r["feature"]: (r["n_missing"], r["pct_missing"]) for r in loans.loan_stream_missing_report(spark, scratch).collect()}
     assert found == {"APPLICATION_ID": (0, 0), "TARGET": (0, 0), "AMT_CREDIT": (3, 30)}
+
+
+def test_ticks(spark, scratch):
+    names = tick_src.TICK_FEED_SCHEMA.fieldNames()
+    rows = []
+    for i in range(12):  # made-up ticks, one a minute
+        at = dt.datetime(2024, 1, 2, 9, i)
+        given = {"tick_id": i, "revision": 1, "symbol": "ABC", "ts": at, "received_at": at, "price": 10.0 + i}
+        rows.append(tuple(given.get(n) for n in names))
+    spark.createDataFrame(rows, tick_src.TICK_FEED_SCHEMA).repartition(3).write.parquet(f"{scratch}/ticks.parquet")
+    labels = ticks.tick_day_labels_stream(spark, scratch).collect()
+    assert sorted((r["tick_id"], r["z"]) for r in labels) == [(i, i) for i in range(11)]
+    assert ticks.tick_stream_ingest(spark, scratch).count() == 12
+    assert ticks.tick_bars_stream(spark, scratch).count() == 12
