@@ -41,7 +41,8 @@ def scores_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def digit_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = plans.fit_network(spark, tables_dir)
     work = new_work_dir(spark, "digit-stream-scoring")
-    common.run(score_stream(spark, model, tables_dir, f"{work}/out", f"{work}/checkpoint", file_glob="digits_test.parquet"))
+    source = common.table_source(tables_dir, "digits_test")
+    common.run(score_stream(spark, model, source, f"{work}/out", f"{work}/checkpoint"))
     return scores_table(spark, f"{work}/out")
 
 
