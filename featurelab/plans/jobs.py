@@ -195,7 +195,7 @@ def digit_classifier_job(spark: SparkSession, train_path: str, test_path: str, o
         ),
         f"{out_dir}/quarantine",
     )
-    data = materialize(digit_plans.training_vectors(train), "digit-training-vectors")
+    data = digit_plans.training_vectors(train)
     model = mdl.fit_mlp(data, layers=digit_plans.LAYERS, block_size=digit_plans.BLOCK_SIZE, seed=digit_plans.SEED, max_iter=digit_plans.MAX_ITER)
     # The scoring stream loads this network, so a restart scores with the same one.
     model.write().overwrite().save(f"{out_dir}/network")
