@@ -321,6 +321,8 @@ def numeric_column_stats(df: DataFrame) -> DataFrame:
 
 # Pairs whose moments travel in one row of the reduction.
 TILE_PAIRS = 4096
+# Values that a task takes into its sums at once.
+SCAN_VALUES = 500_000
 # Tasks that send moments. Beyond this number one task reads several input splits.
 MAX_SCANS = 4096
 
@@ -350,7 +352,7 @@ def _gram_partials(numbers: DataFrame, k: int, left: np.ndarray, right: np.ndarr
 
     A task merges all input splits it reads, and there are ``MAX_SCANS`` at most, so
     what is shuffled does not grow with the number of splits.
-    Each task shifts every column by the median of its first batch before
+    Each task shifts every column by the median of its first rows before
     summing, so sums of squares do not cancel. Output rows hold ``TILE_PAIRS``
     pairs each: ``tile`` and the flattened ``moments``, which are count, both means,
     the centred sums xx, yy and xy, and the least and largest value of x and of y.
@@ -364,10 +366,9 @@ def _gram_partials(numbers: DataFrame, k: int, left: np.ndarray, right: np.ndarr
         sxy = np.zeros((k, k))
         low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         shift = np.full(k, np.nan)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.array(pdf["_v"].tolist(), dtype=np.float64).reshape(len(pdf), k)
+        step = max(SCAN_VALUES // k, 1)
+        for lists in (pdf["_v"].iloc[at : at + step] for pdf in batches for at in range(0, len(pdf), step)):
+            x = np.array(lists.tolist(), dtype=np.float64).reshape(len(lists), k)
             some = np.flatnonzero(np.isnan(shift) & ~np.isnan(x).all(axis=0))
             if len(some):
                 shift[some] = np.nanmedian(x[:, some], axis=0)

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from featurelab.operators import profiling
 from featurelab.plans import digits
 from featurelab.sources import digits as src
 
@@ -51,3 +52,13 @@ def test_pixel_stats_and_missing_match_pandas(spark, frame):
     ranked = rep.sort_values("rank")
     keys = list(zip(-ranked["pct_missing"], -ranked["n_missing"], ranked.index))
     assert keys == sorted(keys)
+
+
+def test_correlations_do_not_depend_on_the_rows_summed_at_once(spark, monkeypatch):
+    values = spark.range(50).selectExpr("double(id) a", "double(id * id % 17) b", "IF(id % 5 = 0, NULL, double(id % 7)) c").coalesce(1)
+    found = []
+    for at_once in (500_000, 9):
+        monkeypatch.setattr(profiling, "SCAN_VALUES", at_once)
+        found.append(sorted(tuple(r) for r in profiling.correlation_matrix(values, ["a", "b", "c"]).collect()))
+    assert [r[:2] for r in found[0]] == [r[:2] for r in found[1]] and len(found[0]) == 9
+    assert [r[2] for r in found[0]] == pytest.approx([r[2] for r in found[1]])
