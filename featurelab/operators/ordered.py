@@ -30,8 +30,8 @@ BLOCK = "_block"
 RN = "_rn"
 _PLACE = "_place"
 
-# A block should hold about this many rows.
-ROWS_PER_BLOCK = 500_000
+# A block should hold about this many rows: a Python worker takes a few hundred bytes for each.
+ROWS_PER_BLOCK = 50_000
 # Blocks' worth of rows that one task sorts.
 BLOCKS_PER_RANGE = 16
 

@@ -76,3 +76,10 @@ def test_index_and_next_values_match_brute_force_with_ties_gaps_and_nulls(spark,
     got = ordered.index_series(blocks, ["symbol"], lead_cols=["tick_id", "v"])
     found = {r["tick_id"]: (r["z"], r["next_tick_id"], r["next_v"]) for r in got.collect()}
     assert found == want
+
+
+def test_blocks_stay_small_by_default(spark):
+    rows = 120_000 * spark.sparkContext.defaultParallelism
+    blocks = ordered.cut_into_blocks(spark.range(rows), [], ["id"])
+    sizes = [r["count"] for r in blocks.groupBy(ordered.BLOCK).count().collect()]
+    assert sum(sizes) == rows and max(sizes) <= 100_000
