@@ -39,7 +39,8 @@ _NOT_LATIN = re.compile(r"[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
 _CUT = regex.compile(rf"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
 _PIECE = 1 << 16
 _SHORT = 32
-_MEMO = 800_000
+# Words whose ids a worker remembers: about 250 bytes each.
+_MEMO = 200_000
 
 
 def byte_symbols() -> dict[str, int]:
