@@ -13,7 +13,8 @@ import codecs
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -41,6 +42,8 @@ _PIECE = 1 << 16
 _SHORT = 32
 # Words whose ids a worker remembers: about 250 bytes each.
 _MEMO = 200_000
+# Rows that a worker hands back at once.
+_ROWS = 256
 
 
 def byte_symbols() -> dict[str, int]:
@@ -69,47 +72,25 @@ def sufficient_lookahead(merges: list[tuple[int, int, int]], sizes: dict[int, in
     return max(reach.values(), default=0)
 
 
-class _Memo(dict):
-    def __init__(self, encode):
-        self._encode = encode
+class _WordIds(dict):
+    """Packed token ids by word, worked out for each new word; short words are remembered.
+
+    It holds no reference to its codec: a worker frees both as soon as a task ends,
+    not only when Python looks for circular references.
+    """
+
+    def __init__(self, merges: list[tuple[int, int, int]], base: dict[int, int], pieces: dict[int, bytes]):
+        super().__init__()
+        self.merges, self.base, self._pieces = merges, base, pieces
+        self.ranks = {(a, b): rank for rank, (a, b, _) in reversed(list(enumerate(merges)))}
+        self.lookahead = sufficient_lookahead(merges, {i: len(p) for i, p in pieces.items()})
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._encode(word.encode("utf-8", "replace")), dtype="<u4").tobytes()
+        ids = np.array(self.encode_word(word.encode("utf-8", "replace")), dtype="<u4").tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
-
-class BytePairCodec:
-    """Encoder and decoder for one vocabulary file of the ``tokenizers`` format (byte-level BPE)."""
-
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        symbols = byte_symbols()
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.pieces = {i: bytes(symbols[c] for c in token) for token, i in vocab.items() if token not in self.special}
-        self.pieces |= {i: token.encode() for token, i in self.special.items()}
-        pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
-        self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
-        self.base = {b: vocab[c] for c, b in symbols.items() if c in vocab}
-        self._open()
-
-    def _open(self) -> None:
-        self.ranks = {(a, b): rank for rank, (a, b, _) in reversed(list(enumerate(self.merges)))}
-        self.lookahead = sufficient_lookahead(self.merges, {i: len(p) for i, p in self.pieces.items()})
-        self._table = [self.pieces.get(i, b"") for i in range(max(self.pieces) + 1)]
-        self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self._memo = _Memo(self.encode_word)
-
-    def __getstate__(self):
-        return self.special, self.pieces, self.merges, self.base
-
-    def __setstate__(self, state):
-        self.special, self.pieces, self.merges, self.base = state
-        self._open()
-
     def encode_word(self, data: bytes) -> list[int]:
         """Token ids of one word: the whole of a short one, a sliding window over a long one."""
         if len(data) <= _SHORT:
@@ -120,7 +101,7 @@ class BytePairCodec:
             part = data[start : start + window]
             last, room = start + window >= len(data), len(part)
             for token in self._merge_long([self.base[b] for b in part]):
-                size = len(self._table[token])
+                size = len(self._pieces[token])
                 if not last and size + self.lookahead > room:
                     break
                 ids.append(token)
@@ -163,15 +144,47 @@ class BytePairCodec:
                     heapq.heappush(queue, (ranks[pair], at))
         return [i for i in ids if i is not None]
 
+
+class BytePairCodec:
+    """Encoder and decoder for one vocabulary file of the ``tokenizers`` format (byte-level BPE)."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        symbols = byte_symbols()
+        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self.pieces = {i: bytes(symbols[c] for c in token) for token, i in vocab.items() if token not in self.special}
+        self.pieces |= {i: token.encode() for token, i in self.special.items()}
+        pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
+        self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
+        self.base = {b: vocab[c] for c, b in symbols.items() if c in vocab}
+        self._open()
+
+    def _open(self) -> None:
+        self._table = [self.pieces.get(i, b"") for i in range(max(self.pieces) + 1)]
+        self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+
+    @cached_property
+    def _word_ids(self) -> _WordIds:
+        return _WordIds(self.merges, self.base, self.pieces)
+
+    def __getstate__(self):
+        return self.special, self.pieces, self.merges, self.base
+
+    def __setstate__(self, state):
+        self.special, self.pieces, self.merges, self.base = state
+        self._open()
+
     def _ordinary(self, text: str) -> Iterator[bytes]:
         start = 0
         words = _WORDS if _NOT_LATIN.search(text) else _LATIN_WORDS
         while start < len(text):
             cut = _CUT.search(text, start + _PIECE) if len(text) - start > _PIECE else None
             end = cut.start() if cut else len(text)
-            yield b"".join(map(self._memo.__getitem__, words.findall(text, start, end)))
-            if len(self._memo) > _MEMO:
-                self._memo.clear()
+            yield b"".join(map(self._word_ids.__getitem__, words.findall(text, start, end)))
+            if len(self._word_ids) > _MEMO:
+                self._word_ids.clear()
             start = end
 
     def encode(self, text: str | None) -> bytes:
@@ -195,6 +208,17 @@ class BytePairCodec:
         return "".join(out) + state.decode(b"", final=True)
 
 
+def _row_by_row(convert: Callable, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """``convert`` applied to each value, handed back a few hundred rows at a time.
+
+    A batch holds up to 10,000 whole texts; its results need not wait for each other.
+    """
+    for batch in batches:
+        for k in range(0, len(batch), _ROWS):
+            yield pd.Series([convert(value) for value in batch.iloc[k : k + _ROWS]], dtype=object)
+        del batch  # not kept while the next one is read
+
+
 def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``docs`` with ``token_ids``: each whole text's ids, packed as 4-byte little-endian integers.
 
@@ -203,8 +227,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([codec.encode(t) for t in texts], dtype=object)
+        yield from _row_by_row(codec.encode, batches)
 
     return docs.withColumn("token_ids", encode("text"))
 
@@ -214,7 +237,6 @@ def decode_texts(encoded: DataFrame, codec: BytePairCodec, column: str = "decode
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([codec.decode(i) for i in ids], dtype=object)
+        yield from _row_by_row(codec.decode, batches)
 
     return encoded.withColumn(column, decode("token_ids"))

@@ -1,10 +1,12 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on rows made up for the tests."""
 
 import base64
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -180,6 +182,19 @@ def test_tokens_equal_the_tokenizers_library():
     assert codec.encode(None) == b"" and codec.decode(None) == ""
 
 
+def test_a_used_codec_is_freed_at_once():
+    codec = bpe.BytePairCodec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    codec.encode("some words to remember")
+    codec_left, gc_was_on = weakref.ref(codec), gc.isenabled()
+    gc.disable()
+    try:
+        del codec
+        assert codec_left() is None
+    finally:
+        if gc_was_on:
+            gc.enable()
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)) + rng.normal(size=(8, 16))[rng.integers(8, size=3000)]
